@@ -48,3 +48,24 @@ def rank_column(df: DataFrame, name: str, order: list[Column], by: list[str] | N
     fn = {"rank": F.rank, "row_number": F.row_number, "dense_rank": F.dense_rank}[kind]
     w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
     return df.withColumn(name, fn().over(w).cast("long"))
+
+
+def global_rank(df: DataFrame, name: str, order: Column | list[Column], kind: str = "rank") -> DataFrame:
+    """``rank()`` (or ``row_number()``) over the whole table without sending it through one task.
+
+    The table is range-partitioned on the sort key, which keeps equal keys in
+    one partition and orders the partitions. Each partition ranks its rows
+    locally, and the rows of all earlier partitions (a table with one row
+    per partition) give its offset.
+    """
+    fn = {"rank": F.rank, "row_number": F.row_number}[kind]
+    order = order if isinstance(order, list) else [order]
+    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
+    offsets = sizes.withColumn(
+        "_off", F.coalesce(F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+                           F.lit(0))).drop("_cnt")
+    local = ranged.withColumn("_local", fn().over(Window.partitionBy("_pid").orderBy(*order)))
+    return (local.join(F.broadcast(offsets), "_pid")
+                 .withColumn(name, (F.col("_local") + F.col("_off")).cast("long"))
+                 .drop("_pid", "_local", "_off"))

@@ -58,3 +58,30 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per Spark context).
+
+    Jobs that run pandas code on executors call this; it zips the installed
+    package and adds it with ``addPyFile``, the same as ``--py-files``.
+    Deployments that install the package on every node can skip it by
+    setting ``sparktext.shipPackage=false``.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED or spark.conf.get("sparktext.shipPackage", "true") == "false":
+        return
+    import zipfile
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    zip_path = os.path.join(tempfile.mkdtemp(prefix="sparktext-pyfiles-"), "sparktext.zip")
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(zip_path)
+    _SHIPPED.add(id(sc))
