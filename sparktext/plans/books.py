@@ -144,6 +144,18 @@ def approx_distinct_words_by_author(lines: DataFrame, rsd: float = 0.01) -> Data
     return toks.groupBy("author").agg(F.approx_count_distinct("word", rsd).cast("long").alias("distinct_words"))
 
 
+def approx_frequent_words(lines: DataFrame, stop_list: DataFrame, share: float = 0.001,
+                          error: float = 0.00025) -> DataFrame:
+    """Non-stop words making up at least ``share`` of all occurrences, from one bounded-memory pass.
+
+    Counts are Misra-Gries estimates, low by at most ``error`` of all
+    occurrences; no word below ``share - error`` of them is reported.
+    """
+    from sparktext.operators.sketches import heavy_hitters
+    toks = content_words(lines, stop_list, ["book_id"]).select("word")
+    return heavy_hitters(toks, "word", share, error).select(F.col("item").alias("word"), "n")
+
+
 def approx_line_length_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Exact line counts and approximate median and 90th percentile of words per non-empty line."""
     w = lines.select("book_id", F.size(words("text")).alias("w")).where(F.col("w") > 0)
@@ -429,6 +441,11 @@ def approx_distinct_words_by_author_job(spark, folder):
     return approx_distinct_words_by_author(_t(spark, folder).book_lines)
 
 
+def approx_frequent_words_job(spark, folder):
+    t = _t(spark, folder)
+    return approx_frequent_words(t.book_lines, t.stop_list)
+
+
 def approx_line_length_quantiles_job(spark, folder):
     return approx_line_length_quantiles(_t(spark, folder).book_lines)
 
