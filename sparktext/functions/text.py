@@ -92,4 +92,5 @@ def first_match(c, pattern: str) -> Column:
 
 def round_significant(c, digits: int = 12) -> Column:
     """``c`` rounded to ``digits`` significant digits (for stable tie detection)."""
-    return F.format_string(f"%.{digits - 1}e", col_of(c)).cast("double")
+    c = col_of(c)
+    return F.when(c.isNotNull(), F.format_string(f"%.{digits - 1}e", c).cast("double"))

@@ -18,7 +18,11 @@ def tokenize_words(df: DataFrame, text_col: str = "text", keep: list[str] | None
     same stage as the scan, so no shuffle happens here.
     """
     keep = [c for c in df.columns if c != text_col] if keep is None else keep
-    exploded = df.select(*keep, F.posexplode(words(text_col)).alias("_pos", word_col))
+    # Words are never null; stating it here gives every branch that reuses
+    # this table the same plan, so Spark shares one tokenizing shuffle
+    # instead of re-running it per branch.
+    exploded = (df.select(*keep, F.posexplode(words(text_col)).alias("_pos", word_col))
+                  .where(F.col(word_col).isNotNull()))
     if pos_col is None:
         return exploded.drop("_pos")
     return exploded.withColumn(pos_col, (F.col("_pos") + 1).cast("int")).select(*keep, pos_col, word_col)
@@ -34,7 +38,10 @@ def tokenize_ngrams(df: DataFrame, n: int, text_col: str = "text", keep: list[st
     joined by single spaces. A text with fewer than ``n`` words gives none.
     """
     keep = [c for c in df.columns if c != text_col] if keep is None else keep
-    exploded = df.select(*keep, F.posexplode(ngram_structs(words(text_col), n)).alias("_pos", "_g"))
+    # The word array is a column of its own so that the window expression,
+    # which reads it once per element, does not re-run the tokenizer.
+    with_words = df.select(*keep, words(text_col).alias("_w"))
+    exploded = with_words.select(*keep, F.posexplode(ngram_structs("_w", n)).alias("_pos", "_g"))
     parts = [F.col(f"_g.word{k}").alias(f"word{k}") for k in range(1, n + 1)]
     out = exploded.select(*keep, (F.col("_pos") + 1).cast("int").alias("_p"), *parts)
     if not as_columns:
