@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparktext.functions.text import strip_ws
 from sparktext.sources.tables import SENTIMENT_WORDS, WORD_SCORES, write_table
 
 
@@ -29,7 +30,7 @@ def check_schema(df: DataFrame, expected, name: str) -> DataFrame:
 
 
 def _reason(word, value=None):
-    trimmed_lower = F.lower(F.trim(word))
+    trimmed_lower = F.lower(strip_ws(word))
     r = (F.when(word.isNull(), F.lit("word is null"))
           .when(word != trimmed_lower, F.lit("word is not trimmed lower case")))
     if value is not None:
