@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from sparktext.session import materialize
+
 
 def count_by(df: DataFrame, keys: list[str], name: str = "n", weight: str | None = None) -> DataFrame:
     """Rows (or the sum of ``weight``) per key; map-side partial aggregation absorbs hot keys."""
@@ -35,13 +37,13 @@ def tf_idf(counts: DataFrame, doc: list[str] | str, term: str = "word", n: str =
     scalar subquery, evaluated once and shipped as a constant.
     """
     doc = [doc] if isinstance(doc, str) else doc
-    # Rows with a null key could never join their totals; dropping them up
-    # front gives the three uses of ``counts`` one identical plan, so Spark
-    # computes the counts once and reuses that shuffle.
+    # Rows with a null key could never join their totals. The count table
+    # feeds three branches (totals, document frequencies, the rows), so it
+    # is computed once into the checkpoint folder.
     keys_present = F.col(term).isNotNull()
     for d in doc:
         keys_present = keys_present & F.col(d).isNotNull()
-    counts = counts.where(keys_present)
+    counts = materialize(counts.where(keys_present))
     totals = counts.groupBy(*doc).agg(F.sum(n).alias("total"))
     dfreq = counts.groupBy(term).agg(F.count(F.lit(1)).alias("_d"))
     n_docs = totals.select(F.count(F.lit(1))).scalar()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from sparktext.operators.stats import pearson_from_moments
+from sparktext.session import materialize
 
 
 def mirror(pairs: DataFrame, a: str = "item1", b: str = "item2") -> DataFrame:
@@ -77,7 +78,7 @@ def pairwise_phi(df: DataFrame, item: str, feature: str, min_rows: int | None =
     if min_rows is not None:
         keep = rows.groupBy("_i").agg(F.count(F.lit(1)).alias("_occ")).where(F.col("_occ") >= min_rows)
         rows = rows.join(keep.select("_i"), "_i", "left_semi")
-    fi = rows.distinct()
+    fi = materialize(rows.distinct())
     n_feat = fi.select(F.countDistinct("_f")).scalar()
     per_item = fi.groupBy("_i").agg(F.count(F.lit(1)).alias("_n"))
     co = pairwise_count(fi, "_i", "_f").withColumnRenamed("n", "n_ab")
@@ -101,7 +102,8 @@ def pairwise_pearson(df: DataFrame, item: str, feature: str, value: str, both: b
     feature (zeros add nothing), Σx and Σx² per item. Every pair of items is
     returned, including pairs with no shared feature.
     """
-    v = df.select(F.col(item).alias("_i"), F.col(feature).alias("_f"), F.col(value).cast("double").alias("_v"))
+    v = materialize(df.select(F.col(item).alias("_i"), F.col(feature).alias("_f"),
+                              F.col(value).cast("double").alias("_v")))
     w_count = v.select(F.countDistinct("_f")).scalar()
     mom = v.groupBy("_i").agg(F.sum("_v").alias("_s"), F.sum(F.col("_v") ** 2).alias("_ss"))
     l = v.select(F.col("_i").alias("item1"), "_f", F.col("_v").alias("_x"))

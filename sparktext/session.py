@@ -85,3 +85,15 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(zip_path)
     _SHIPPED.add(id(sc))
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used where one intermediate table (a count table, a pair table) feeds
+    several branches of a plan: the branches then read stored files instead
+    of re-running the tokenizing and aggregating stages, the lineage is cut,
+    and a lost executor costs a re-read, not a recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -97,9 +97,23 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A large input already splits into many file splits and is returned as it
+    is. A small file with a single row group is read by one task, which would
+    leave the CPU-heavy tokenizing on one core; such inputs are spread
+    round-robin over the cores (a shuffle of a small table only).
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one named table from ``folder`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read one named table from ``folder`` with its declared schema, spread over the cores."""
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)))
 
 
 class Tables:
