@@ -55,3 +55,20 @@ def test_logistic_fit_scaled_time_matches():
     slope, se, _ = _logistic_fit(x, np.array([5.0, 10.0, 20.0, 40.0]), np.array([100.0] * 4))
     assert math.isclose(slope * 2_592_000, 0.693147, abs_tol=1e-6)
     assert math.isclose(se * 2_592_000, 0.134800, abs_tol=1e-6)
+
+
+def test_second_chapter_method_shares_sum_to_one(spark, small_dir):
+    from sparktext.plans import topics
+    t = Tables(spark, small_dir)
+    g = topics.chapter_topics_second_method(t.book_lines, t.stop_list, max_iter=10)
+    sums = g.groupBy("document").agg(F.sum("gamma").alias("s"), F.count(F.lit(1)).alias("k")).collect()
+    assert sums and all(abs(r["s"] - 1) < 1e-6 and r["k"] == 4 for r in sums)
+    assert g.where((F.col("gamma") < 0) | (F.col("gamma") > 1)).count() == 0
+
+
+def test_topic_model_rerun_is_identical(spark, small_dir):
+    from sparktext.plans import news
+    counts = Tables(spark, small_dir).news_term_counts
+    a = sorted(tuple(r) for r in news.news_topic_terms(counts).collect())
+    b = sorted(tuple(r) for r in news.news_topic_terms(counts).collect())
+    assert a == b
