@@ -69,3 +69,29 @@ def global_rank(df: DataFrame, name: str, order: Column | list[Column], kind: st
     return (local.join(F.broadcast(offsets), "_pid")
                  .withColumn(name, (F.col("_local") + F.col("_off")).cast("long"))
                  .drop("_pid", "_local", "_off"))
+
+
+def value_rank(df: DataFrame, name: str, key: str, descending: bool = True) -> DataFrame:
+    """``rank()`` of every row by one column over the whole table, safe for heavily repeated values.
+
+    rank = 1 + number of rows with a strictly better value. The rows per
+    distinct value come from a partial aggregate (a value held by a third of
+    the table is one row there), the distinct values are numbered with
+    :func:`global_rank` (each value is unique, so no range partition is hot),
+    and the ranks are joined back on the value.
+    """
+    per_value = df.groupBy(key).agg(F.count(F.lit(1)).alias("_cnt")).where(F.col(key).isNotNull())
+    order = F.col(key).desc() if descending else F.col(key).asc()
+    numbered = global_rank(per_value, "_pos", order, kind="row_number")
+    # Rows before each value: a running sum inside blocks of 65,536 values
+    # plus the totals of all earlier blocks (a table with one row per block).
+    ranked = (numbered.withColumn("_blk", F.floor(F.col("_pos") / F.lit(1 << 16)))
+                      .withColumn("_before", F.sum("_cnt").over(
+                          Window.partitionBy("_blk").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1))))
+    block_totals = ranked.groupBy("_blk").agg(F.sum("_cnt").alias("_bt"))
+    block_offsets = block_totals.withColumn(
+        "_boff", F.coalesce(F.sum("_bt").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)),
+                            F.lit(0))).drop("_bt")
+    ranks = (ranked.join(block_offsets, "_blk")
+                   .select(key, (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_boff") + 1).cast("long").alias(name)))
+    return df.join(ranks, key, "left")

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from sparktext.operators.frequency import count_by, tf_idf
 from sparktext.operators.pairwise import pairwise_pearson
-from sparktext.operators.ranking import global_rank, top_k_with_ties
+from sparktext.operators.ranking import top_k_with_ties, value_rank
 from sparktext.operators.segment import between_markers
 from sparktext.operators.sentiment import lookup
 from sparktext.operators.tokens import remove_stop_words, tokenize_ngrams, tokenize_words
+from sparktext.session import materialize
 
 MESSAGE_KEY = ["newsgroup", "message_id"]
 # Words whose following word is read as negated in message bodies.
@@ -94,10 +95,10 @@ def message_sentiment(messages: DataFrame, stop_list: DataFrame, word_scores: Da
                       min_words: int = 5) -> DataFrame:
     """Mean word score of each message with at least ``min_words`` scored words, ranked both ways."""
     m = lookup(message_words(clean_message_lines(messages), stop_list), word_scores)
-    per = (m.groupBy(*MESSAGE_KEY).agg(F.count(F.lit(1)).alias("words"), F.avg("value").alias("sentiment"))
-            .where(F.col("words") >= min_words))
-    per = global_rank(per, "rank_positive", F.col("sentiment").desc())
-    per = global_rank(per, "rank_negative", F.col("sentiment").asc())
+    per = materialize(m.groupBy(*MESSAGE_KEY).agg(F.count(F.lit(1)).alias("words"), F.avg("value").alias("sentiment"))
+                       .where(F.col("words") >= min_words))
+    per = value_rank(per, "rank_positive", "sentiment", descending=True)
+    per = value_rank(per, "rank_negative", "sentiment", descending=False)
     return per.select(*MESSAGE_KEY, "words", "sentiment", "rank_positive", "rank_negative")
 
 

@@ -150,3 +150,15 @@ def test_box_summary_matches_numpy(spark):
     q1, med, q3 = np.percentile(vals, [25, 50, 75])
     assert math.isclose(r["q1"], q1) and math.isclose(r["median"], med) and math.isclose(r["q3"], q3)
     assert r["outliers"] == 1 and r["upper_whisker"] < 5.0
+
+
+def test_value_rank_with_a_hot_value(spark):
+    from sparktext.operators.ranking import value_rank
+    rnd = random.Random(9)
+    vals = [(i, 7.0 if i % 3 == 0 else float(rnd.randint(0, 40))) for i in range(900)]
+    df = spark.createDataFrame(vals, "id long, v double").repartition(6)
+    for desc in (True, False):
+        got = {r["id"]: r["rk"] for r in value_rank(df, "rk", "v", descending=desc).collect()}
+        for i, v in vals:
+            better = sum(1 for _, u in vals if (u > v if desc else u < v))
+            assert got[i] == 1 + better
