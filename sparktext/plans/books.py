@@ -17,7 +17,7 @@ from sparktext.operators.pairwise import graph_vertices, mirror, pairwise_count,
 from sparktext.operators.ranking import top_k_exact, top_k_with_ties
 from sparktext.operators.segment import fixed_block, running_count
 from sparktext.operators.sentiment import class_lexicon, lexicon_methods, lookup, signed_lexicon
-from sparktext.operators.stats import correlation_test, least_squares
+from sparktext.operators.stats import correlation_test, histogram, least_squares
 from sparktext.operators.tokens import remove_stop_words, stop_words, tokenize_ngrams, tokenize_sentences, tokenize_words
 
 BLOCK_LINES = 80        # lines per sentiment block
@@ -93,6 +93,17 @@ def zipf_law_fit(lines: DataFrame, lo: int = 10, hi: int = 500) -> DataFrame:
     return least_squares(pts, "x", "y").select("slope", "intercept", "points")
 
 
+def book_term_frequency_histogram(lines: DataFrame, bins: int = 30, upper: float = 0.0009) -> DataFrame:
+    """Distribution of term frequencies n / book total per book, in ``bins`` shared bins up to ``upper``.
+
+    The data behind the long-tailed term-frequency histograms: most words
+    are rare, a few are very common. Frequencies above ``upper`` are left
+    out, and the bins split the remaining range evenly for all books.
+    """
+    ranks = book_zipf_ranks(lines).where(F.col("tf") <= upper)
+    return histogram(ranks, ["book_id"], "tf", bins)
+
+
 def book_term_weights(lines: DataFrame, stop_list: DataFrame, k: int = 100) -> DataFrame:
     """The k most frequent non-stop words with weight n / n of the top word."""
     counts = count_by(content_words(lines, stop_list, ["book_id"]), ["word"])
@@ -422,6 +433,10 @@ def zipf_law_fit_job(spark, folder):
     return zipf_law_fit(_t(spark, folder).book_lines)
 
 
+def book_term_frequency_histogram_job(spark, folder):
+    return book_term_frequency_histogram(_t(spark, folder).book_lines)
+
+
 def book_term_weights_job(spark, folder):
     t = _t(spark, folder)
     return book_term_weights(t.book_lines, t.stop_list)

@@ -142,3 +142,28 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"  # ISO-8601 timestamps in CSV exports
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str, null_value: str | None = None) -> DataFrame:
+    """Read headed CSV exports of a flat table with its declared schema.
+
+    Quoted fields may hold commas, quotes (doubled) and line breaks, so the
+    reader parses whole records rather than lines. Timestamps are ISO-8601
+    with up to six fraction digits and an optional offset (else the session
+    time zone). With ``null_value`` (such as ``\\N``) a field written as
+    that marker is null and an empty field is the empty string; without it
+    both read as null.
+    """
+    schema = SCHEMAS[name]
+    reader = spark.read
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value).option("emptyValue", "")
+    return (reader.schema(schema)
+                 .option("header", True).option("multiLine", True)
+                 .option("timestampFormat", CSV_TIMESTAMP)
+                 .option("quote", '"').option("escape", '"')
+                 .option("mode", "FAILFAST")
+                 .csv(path))

@@ -105,3 +105,24 @@ def test_chapter_numbers(spark):
                                "book_id long, author string, line_no int, text string")
     got = [r["chapter"] for r in books.with_chapter(df).orderBy("line_no").collect()]
     assert got == [0, 1, 1, 2, 2, 2, 2]
+
+
+def test_post_csv_round_trip(spark, small_dir):
+    from sparktext.sources.tables import read_csv_table, read_table
+    archive = read_table(spark, small_dir, "post_archive")
+    out = os.path.join(tempfile.mkdtemp(prefix="sparktext-test-"), "posts_csv")
+    archive.write.option("header", True).option("quote", '"').option("escape", '"') \
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").option("nullValue", "\\N").csv(out)
+    back = read_csv_table(spark, out, "post_archive", null_value="\\N")
+    a = sorted((tuple(r) for r in archive.collect()), key=repr)
+    b = sorted((tuple(r) for r in back.collect()), key=repr)
+    assert a == b
+
+
+def test_histogram_counts_every_kept_row(spark, small_dir):
+    t = Tables(spark, small_dir)
+    h = books.book_term_frequency_histogram(t.book_lines)
+    kept = books.book_zipf_ranks(t.book_lines).where("tf <= 0.0009").groupBy("book_id").count().collect()
+    per = {r["book_id"]: r["n"] for r in h.groupBy("book_id").agg(F.sum("n").alias("n")).collect()}
+    assert {r["book_id"]: r["count"] for r in kept} == per
+    assert h.groupBy("book_id").count().where("count != 30").count() == 0
