@@ -97,3 +97,9 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def pin_utc(spark: SparkSession) -> None:
+    """Set the session time zone to UTC, in which the jobs define months and parse times."""
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

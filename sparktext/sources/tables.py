@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from sparktext.session import pin_utc
+
 BOOK_LINES = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("book_id", T.LongType()),
@@ -117,11 +119,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the named tables of one folder: ``Tables(spark, d).book_lines``."""
+    """Lazy access to the named tables of one folder: ``Tables(spark, d).book_lines``.
+
+    Opening a folder pins the session time zone to UTC, in which the jobs
+    define months and parse post times.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        pin_utc(spark)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:

@@ -19,6 +19,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sparktext.plans.posts import parse_created, post_tokens
+from sparktext.session import pin_utc
 from sparktext.sources.tables import POST_ARCHIVE
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -66,11 +67,10 @@ def monthly_usage_stream(stream: DataFrame, stop_list: DataFrame, late_tolerance
 def start_changelog(agg: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True, name=None):
     """Start ``agg`` in update mode, writing each micro-batch's changed rows under ``out_dir``."""
     spark = agg.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB:
-        try:
-            spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-        except Exception:
-            pass
+    # Keyed state (seen post ids, running counts) lives in RocksDB, which
+    # spills to local disk and checkpoints incrementally, instead of in heap.
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(out_dir, "updates", f"batch={batch_id}"))
@@ -104,6 +104,7 @@ def run_word_counts(spark: SparkSession, archive_dir: str, stop_list: DataFrame,
 def run_monthly_usage(spark: SparkSession, archive_dir: str, stop_list: DataFrame, out_dir: str,
                       checkpoint_dir: str, pattern: str | None = None) -> DataFrame:
     """Process every export now in ``archive_dir`` (resuming from the checkpoint) and return monthly usage."""
+    pin_utc(spark)
     stream = read_post_stream(spark, archive_dir, pattern)
     q = start_changelog(monthly_usage_stream(stream, stop_list), out_dir, checkpoint_dir)
     q.awaitTermination()
