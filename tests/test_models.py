@@ -72,3 +72,19 @@ def test_topic_model_rerun_is_identical(spark, small_dir):
     a = sorted(tuple(r) for r in news.news_topic_terms(counts).collect())
     b = sorted(tuple(r) for r in news.news_topic_terms(counts).collect())
     assert a == b
+
+
+def test_local_quadratic_smoothing_reproduces_a_parabola():
+    from sparktext.plans.companies import _loess
+    x = np.arange(24, dtype=float) * 30.0
+    y = 0.02 + 1e-4 * x - 1e-7 * x ** 2
+    assert np.allclose(_loess(x, y), y, atol=1e-12)
+
+
+def test_smoothing_job_keeps_every_point(spark, small_dir):
+    from sparktext.plans import companies
+    t = Tables(spark, small_dir)
+    shares = companies.company_term_share_by_month(t.company_articles)
+    sm = companies.smooth_term_trends(shares)
+    assert sm.count() == shares.count()
+    assert sm.where(F.col("smoothed").isNull()).count() == 0
