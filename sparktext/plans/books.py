@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from sparktext.functions.text import CHAPTER_PATTERN, first_match, words
 from sparktext.operators.frequency import count_by, frequency_ranks, tf_idf
-from sparktext.operators.pairwise import graph_vertices, mirror, pairwise_count, pairwise_phi
+from sparktext.operators.pairwise import graph_vertices, pairwise_count, pairwise_phi
 from sparktext.operators.ranking import top_k_exact, top_k_with_ties
 from sparktext.operators.segment import fixed_block, running_count
-from sparktext.operators.sentiment import class_lexicon, lexicon_methods, lookup, signed_lexicon
+from sparktext.operators.sentiment import class_lexicon, lexicon_methods, lookup
 from sparktext.operators.stats import correlation_test, histogram, least_squares
-from sparktext.operators.tokens import remove_stop_words, stop_words, tokenize_ngrams, tokenize_sentences, tokenize_words
+from sparktext.operators.tokens import remove_stop_words, tokenize_ngrams, tokenize_sentences, tokenize_words
 
 BLOCK_LINES = 80        # lines per sentiment block
 SECTION_LINES = 10      # lines per co-occurrence section
