@@ -162,3 +162,15 @@ def test_value_rank_with_a_hot_value(spark):
         for i, v in vals:
             better = sum(1 for _, u in vals if (u > v if desc else u < v))
             assert got[i] == 1 + better
+
+
+def test_holm_matches_brute_force_across_blocks(spark):
+    rnd = random.Random(4)
+    ps = [rnd.random() ** 3 for _ in range(300)]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(ps)], "k long, p_value double").repartition(4)
+    got = {r["k"]: r["adjusted_p"] for r in holm_adjust(df, block=17).collect()}
+    order = sorted(range(len(ps)), key=lambda i: ps[i])
+    m, run = len(ps), 0.0
+    for j, i in enumerate(order, start=1):
+        run = max(run, (m - j + 1) * ps[i])
+        assert math.isclose(got[i], min(1.0, run), rel_tol=1e-12)
