@@ -88,3 +88,20 @@ def test_smoothing_job_keeps_every_point(spark, small_dir):
     sm = companies.smooth_term_trends(shares)
     assert sm.count() == shares.count()
     assert sm.where(F.col("smoothed").isNull()).count() == 0
+
+
+def test_logistic_fit_matches_spark_glm(spark):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GeneralizedLinearRegression
+    rnd = np.random.default_rng(3)
+    x = np.arange(8, dtype=float) * 2_629_800 + 1.4516e9
+    s = rnd.integers(5, 40, size=8).astype(float)
+    f = rnd.integers(400, 600, size=8).astype(float)
+    slope, se, _ = _logistic_fit(x, s, f)
+    xs = (x - x.mean()) / x.std()
+    rows = [(float(xi), float(si / (si + fi)), float(si + fi)) for xi, si, fi in zip(xs, s, f)]
+    df = VectorAssembler(inputCols=["x"], outputCol="features").transform(
+        spark.createDataFrame(rows, "x double, label double, w double"))
+    glm = GeneralizedLinearRegression(family="binomial", link="logit", weightCol="w").fit(df)
+    assert math.isclose(slope * x.std(), glm.coefficients[0], rel_tol=1e-6)
+    assert math.isclose(se * x.std(), glm.summary.coefficientStandardErrors[0], rel_tol=1e-5)
