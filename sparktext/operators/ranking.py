@@ -95,3 +95,22 @@ def value_rank(df: DataFrame, name: str, key: str, descending: bool = True) -> D
     ranks = (ranked.join(block_offsets, "_blk")
                    .select(key, (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_boff") + 1).cast("long").alias(name)))
     return df.join(ranks, key, "left")
+
+
+def grouped_row_number(df: DataFrame, by: list[str], value: str, name: str) -> DataFrame:
+    """1-based position of each row by ``value`` within its group, without a group ever in one task.
+
+    Rows are range-partitioned on (group, value), so a large group spreads
+    over several partitions. Each partition numbers its part of each group,
+    and the rows of the same group in earlier partitions (a small table of
+    one row per group and partition) give the offset.
+    """
+    keys = [F.col(b) for b in by]
+    ranged = df.repartitionByRange(*keys, F.col(value)).withColumn("_pid", F.spark_partition_id())
+    sizes = ranged.groupBy(*by, "_pid").agg(F.count(F.lit(1)).alias("_cnt"))
+    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_cnt").over(
+        Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_cnt")
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *by).orderBy(value)))
+    return (local.join(offsets, [*by, "_pid"])
+                 .withColumn(name, (F.col("_local") + F.col("_off")).cast("long"))
+                 .drop("_pid", "_local", "_off"))

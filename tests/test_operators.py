@@ -174,3 +174,16 @@ def test_holm_matches_brute_force_across_blocks(spark):
     for j, i in enumerate(order, start=1):
         run = max(run, (m - j + 1) * ps[i])
         assert math.isclose(got[i], min(1.0, run), rel_tol=1e-12)
+
+
+def test_exact_quantiles_match_numpy_for_uneven_groups(spark):
+    from sparktext.operators.stats import exact_quantiles
+    rnd = random.Random(8)
+    rows = [("hot", rnd.random()) for _ in range(701)] + [("cold", rnd.random()) for _ in range(6)] + [("one", 0.5)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", {"a": 0.25, "b": 0.5, "c": 0.9}).collect()}
+    for g in ("hot", "cold", "one"):
+        vals = [v for k, v in rows if k == g]
+        qa, qb, qc = np.percentile(vals, [25, 50, 90])
+        assert got[g]["count"] == len(vals)
+        assert math.isclose(got[g]["a"], qa) and math.isclose(got[g]["b"], qb) and math.isclose(got[g]["c"], qc)
