@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from sparktext.functions.text import round_significant
+from sparktext.session import materialize
 
 
 def _orders(order) -> list[Column]:
@@ -60,7 +61,9 @@ def global_rank(df: DataFrame, name: str, order: Column | list[Column], kind: st
     """
     fn = {"rank": F.rank, "row_number": F.row_number}[kind]
     order = order if isinstance(order, list) else [order]
-    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    # Stored once, so the sizes and the local ranks see the same partition
+    # ids, also if a stage is recomputed after an executor is lost.
+    ranged = materialize(df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()))
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = sizes.withColumn(
         "_off", F.coalesce(F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
@@ -106,7 +109,7 @@ def grouped_row_number(df: DataFrame, by: list[str], value: str, name: str) -> D
     one row per group and partition) give the offset.
     """
     keys = [F.col(b) for b in by]
-    ranged = df.repartitionByRange(*keys, F.col(value)).withColumn("_pid", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(*keys, F.col(value)).withColumn("_pid", F.spark_partition_id()))
     sizes = ranged.groupBy(*by, "_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_cnt").over(
         Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_cnt")

@@ -187,3 +187,27 @@ def test_exact_quantiles_match_numpy_for_uneven_groups(spark):
         qa, qb, qc = np.percentile(vals, [25, 50, 90])
         assert got[g]["count"] == len(vals)
         assert math.isclose(got[g]["a"], qa) and math.isclose(got[g]["b"], qb) and math.isclose(got[g]["c"], qc)
+
+
+def test_ranks_with_many_range_partitions(spark):
+    from sparktext.operators.ranking import grouped_row_number, value_rank
+    rnd = random.Random(21)
+    vals = [(i, i % 3, float(rnd.randint(0, 60))) for i in range(2000)]
+    old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.createDataFrame(vals, "id long, g long, v double").repartition(7)
+        rk = {r["id"]: r["rk"] for r in global_rank(df, "rk", [F.col("v").desc(), F.col("id").asc()],
+                                                   kind="row_number").collect()}
+        expected = sorted(vals, key=lambda t: (-t[2], t[0]))
+        assert all(rk[t[0]] == i + 1 for i, t in enumerate(expected))
+        vr = {r["id"]: r["rk"] for r in value_rank(df, "rk", "v").collect()}
+        assert all(vr[i] == 1 + sum(1 for _, _, u in vals if u > v) for i, _, v in vals)
+        gr = grouped_row_number(df, ["g"], "v", "rn").collect()
+        for g in range(3):
+            got = sorted(r["rn"] for r in gr if r["g"] == g)
+            assert got == list(range(1, len(got) + 1))
+            by_rn = sorted((r["rn"], r["v"]) for r in gr if r["g"] == g)
+            assert [v for _, v in by_rn] == sorted(v for _, gg, v in vals if gg == g)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
