@@ -30,6 +30,7 @@ CHAPTER_PATTERN = r"(?i)^chapter [0-9ivxlc]"
 
 
 def col_of(c) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 

@@ -52,6 +52,7 @@ def book_word_tokens(lines: DataFrame, stop_list: DataFrame) -> DataFrame:
 
 
 def book_titles(lines: DataFrame) -> DataFrame:
+    """``(book_id, title)``, one row per book."""
     return lines.groupBy("book_id").agg(F.min("title").alias("title"))
 
 
@@ -114,6 +115,7 @@ def book_term_weights(lines: DataFrame, stop_list: DataFrame, k: int = 100) -> D
 
 
 def baseline_author(lines: DataFrame) -> DataFrame:
+    """One-row table: the author with most lines (ties: smallest name)."""
     per = lines.groupBy("author").agg(F.count(F.lit(1)).alias("_lines"))
     return top_k_exact(per, [], [F.col("_lines").desc(), F.col("author").asc()], 1).select("author")
 
@@ -195,16 +197,19 @@ def stop_free_ngrams(lines: DataFrame, stop_list: DataFrame, n: int, keep: list[
 
 
 def book_bigram_counts(lines: DataFrame, stop_list: DataFrame) -> DataFrame:
+    """Occurrences of each pair of adjacent words within a line, neither a stop word."""
     grams = stop_free_ngrams(lines, stop_list, 2, ["book_id"])
     return count_by(grams, ["word1", "word2"])
 
 
 def book_trigram_counts(lines: DataFrame, stop_list: DataFrame) -> DataFrame:
+    """Occurrences of each run of three adjacent words within a line, none a stop word."""
     grams = stop_free_ngrams(lines, stop_list, 3, ["book_id"])
     return count_by(grams, ["word1", "word2", "word3"])
 
 
 def bigram_tf_idf_by_book(lines: DataFrame, stop_list: DataFrame, k: int = 10) -> DataFrame:
+    """The k most distinctive stop-free bigrams of each book by tf-idf, ties at the cut kept."""
     grams = stop_free_ngrams(lines, stop_list, 2, ["book_id"]).select(
         "book_id", F.concat_ws(" ", "word1", "word2").alias("bigram"))
     scored = tf_idf(count_by(grams, ["book_id", "bigram"]), "book_id", "bigram")
@@ -241,6 +246,7 @@ def bigram_graph_edges(lines: DataFrame, stop_list: DataFrame, min_n: int = 20)
 
 
 def bigram_graph_vertices(edges: DataFrame) -> DataFrame:
+    """Vertex table ``(word, degree)`` of a bigram edge table."""
     return graph_vertices(edges, "word1", "word2").withColumnRenamed("name", "word")
 
 
@@ -255,10 +261,12 @@ def section_words(lines: DataFrame, stop_list: DataFrame, book: DataFrame | None
 
 
 def section_word_pair_counts(lines: DataFrame, stop_list: DataFrame) -> DataFrame:
+    """Sections of the longest book holding both words, per ordered pair of non-stop words."""
     return pairwise_count(section_words(lines, stop_list), "word", "section", both=True)
 
 
 def section_word_correlations(lines: DataFrame, stop_list: DataFrame, min_count: int = 20) -> DataFrame:
+    """Phi correlation of word presence across 10-line sections of the longest book."""
     return pairwise_phi(section_words(lines, stop_list), "word", "section", min_rows=min_count)
 
 
@@ -278,6 +286,7 @@ def related_section_words(lines: DataFrame, stop_list: DataFrame, chosen: list[s
 
 
 def correlation_graph_edges(lines: DataFrame, stop_list: DataFrame, threshold: float = 0.15) -> DataFrame:
+    """Section-correlation pairs above ``threshold``, both orientations."""
     return section_word_correlations(lines, stop_list).where(F.col("correlation") > threshold)
 
 
@@ -294,6 +303,7 @@ def book_sentiment_trajectory(lines: DataFrame, sentiment_words: DataFrame) -> D
 
 
 def book_score_trajectory(lines: DataFrame, word_scores: DataFrame) -> DataFrame:
+    """Matched words and summed scores per book and 80-line block."""
     toks = line_words(lines).withColumn("block", fixed_block("line_no", BLOCK_LINES))
     m = lookup(toks, word_scores)
     return m.groupBy("book_id", "block").agg(F.count(F.lit(1)).alias("matched"),
@@ -322,6 +332,7 @@ def most_negative_chapter(lines: DataFrame, sentiment_words: DataFrame) -> DataF
 
 
 def book_top_sentiment_words(lines: DataFrame, sentiment_words: DataFrame, k: int = 10) -> DataFrame:
+    """The k most frequent words of each polarity class over all novels, ties kept."""
     toks = line_words(lines, ["book_id"])
     counts = count_by(toks, ["word"])
     m = lookup(counts, class_lexicon(sentiment_words, "polarity"))
@@ -329,6 +340,7 @@ def book_top_sentiment_words(lines: DataFrame, sentiment_words: DataFrame, k: in
 
 
 def book_emotion_words(lines: DataFrame, sentiment_words: DataFrame, emotion: str = "joy") -> DataFrame:
+    """Occurrences per book of the words of one emotion class."""
     toks = line_words(lines, ["book_id"])
     lx = class_lexicon(sentiment_words, "emotion", [emotion]).select("word")
     return count_by(toks.join(lx, "word", "left_semi"), ["book_id", "word"])
@@ -357,6 +369,7 @@ def book_contrast_term_weights(lines: DataFrame, sentiment_words: DataFrame, sto
 
 
 def book_word_contributions(lines: DataFrame, word_scores: DataFrame, k: int = 25) -> DataFrame:
+    """Words moving novel sentiment most: occurrences and summed score, top k by magnitude."""
     counts = count_by(line_words(lines, ["book_id"]), ["word"], name="occurrences")
     m = lookup(counts, word_scores).withColumn("contribution", (F.col("occurrences") * F.col("value")).cast("long"))
     m = m.withColumn("_abs", F.abs("contribution"))
@@ -366,6 +379,7 @@ def book_word_contributions(lines: DataFrame, word_scores: DataFrame, k: int = 2
 # --------------------------------------------------------------------------- sentences and chapters
 
 def book_sentence_tokens(lines: DataFrame) -> DataFrame:
+    """One lower-cased sentence per row, each line split on its own."""
     return tokenize_sentences(lines.select("book_id", "line_no", "text"), "text", keep=["book_id", "line_no"])
 
 
@@ -574,6 +588,7 @@ def write_book_word_tokens(spark, folder, out_path):
 
 
 def write_book_ngram_table(spark, folder, out_path):
+    """Store the bigram and trigram windows partitioned by book; a rerun replaces them."""
     from sparktext.sources.tables import write_table
     return write_table(book_ngram_table_job(spark, folder), out_path, ["book_id"])
 

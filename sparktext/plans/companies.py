@@ -26,6 +26,7 @@ def company_article_flatten(companies: DataFrame) -> DataFrame:
 
 
 def company_words(companies: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Word occurrences of all article texts, with the company (stop words kept)."""
     arts = company_article_flatten(companies)
     return tokenize_words(arts, "text", keep=keep or ["company"], pos_col=None)
 
@@ -39,6 +40,7 @@ def company_tf_idf(companies: DataFrame, k: int = 8) -> DataFrame:
 
 
 def company_positivity(companies: DataFrame, sentiment_words: DataFrame) -> DataFrame:
+    """Finance-lexicon positive and negative word counts per company and their balance."""
     counts = count_by(company_words(companies), ["company", "word"])
     m = lookup(counts, class_lexicon(sentiment_words, "finance"))
     per = m.groupBy("company").agg(
@@ -49,6 +51,7 @@ def company_positivity(companies: DataFrame, sentiment_words: DataFrame) -> Data
 
 
 def company_sentiment_words(companies: DataFrame, sentiment_words: DataFrame, k: int = 5) -> DataFrame:
+    """The k most frequent words of each finance class, ties broken by word."""
     counts = count_by(company_words(companies), ["word"])
     m = lookup(counts, class_lexicon(sentiment_words, "finance"))
     return top_k_exact(m, ["sentiment"], [F.col("n").desc(), F.col("word").asc()], k).select("sentiment", "word", "n")
@@ -56,6 +59,7 @@ def company_sentiment_words(companies: DataFrame, sentiment_words: DataFrame, k:
 
 def company_word_contributions(companies: DataFrame, stop_list: DataFrame, word_scores: DataFrame,
                                k: int = 12) -> DataFrame:
+    """Non-stop words with the largest |n·score| over all articles, ties kept."""
     counts = count_by(remove_stop_words(company_words(companies), stop_list), ["word"])
     m = lookup(counts, word_scores).withColumn("contribution", (F.col("n") * F.col("value")).cast("long"))
     m = m.withColumn("_abs", F.abs("contribution"))
@@ -182,5 +186,6 @@ def write_company_articles(spark, folder, out_path):
 
 
 def write_term_share(spark, folder, out_dir):
+    """Store the monthly share table of the chosen words."""
     from sparktext.sources.tables import write_table
     return write_table(company_term_share_by_month_job(spark, folder), os.path.join(out_dir, "term_share"))

@@ -48,15 +48,18 @@ def message_words(clean: DataFrame, stop_list: DataFrame) -> DataFrame:
 
 
 def newsgroup_message_counts(messages: DataFrame) -> DataFrame:
+    """Distinct messages and raw lines (copies included) per newsgroup."""
     return messages.groupBy("newsgroup").agg(F.countDistinct("message_id").alias("messages"),
                                              F.count(F.lit(1)).alias("lines"))
 
 
 def newsgroup_word_counts(messages: DataFrame, stop_list: DataFrame) -> DataFrame:
+    """Word counts per newsgroup from clean bodies; a cross-posted message counts in each group."""
     return count_by(message_words(clean_message_lines(messages), stop_list), ["newsgroup", "word"])
 
 
 def newsgroup_tf_idf(messages: DataFrame, stop_list: DataFrame, k: int = 12) -> DataFrame:
+    """The k most distinctive words of each newsgroup by tf-idf, ties kept."""
     scored = tf_idf(newsgroup_word_counts(messages, stop_list), "newsgroup", "word")
     return top_k_with_ties(scored, ["newsgroup"], "tf_idf", k, significant=12).select(
         "newsgroup", "word", "n", "tf", "idf", "tf_idf")
@@ -69,6 +72,7 @@ def newsgroup_correlation(messages: DataFrame, stop_list: DataFrame) -> DataFram
 
 
 def newsgroup_sentiment(messages: DataFrame, stop_list: DataFrame, word_scores: DataFrame) -> DataFrame:
+    """Occurrence-weighted mean word score per newsgroup."""
     m = lookup(newsgroup_word_counts(messages, stop_list), word_scores)
     return m.groupBy("newsgroup").agg(F.sum("n").alias("matched"),
                                       (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("value"))
@@ -85,6 +89,7 @@ def newsgroup_word_contributions(messages: DataFrame, stop_list: DataFrame, word
 
 def message_word_contributions(messages: DataFrame, stop_list: DataFrame, word_scores: DataFrame,
                                k: int = 25) -> DataFrame:
+    """Words with the largest total score over all clean messages, ties kept."""
     counts = count_by(message_words(clean_message_lines(messages), stop_list), ["word"], "occurrences")
     m = lookup(counts, word_scores).withColumn("contribution", (F.col("occurrences") * F.col("value")).cast("long"))
     m = m.withColumn("_abs", F.abs("contribution"))
@@ -192,6 +197,7 @@ def write_message_cleaning(spark, folder, out_path):
 
 
 def write_newsgroup_correlation_edges(spark, folder, out_path, threshold: float = 0.4):
+    """Store newsgroup pairs whose correlation exceeds ``threshold``."""
     from sparktext.sources.tables import write_table
     edges = newsgroup_correlation_job(spark, folder).where(F.col("correlation") > threshold)
     return write_table(edges, out_path)

@@ -26,10 +26,12 @@ def news_cells(counts: DataFrame) -> DataFrame:
 
 
 def news_matrix_profile(counts: DataFrame) -> DataFrame:
+    """Documents, terms, non-zero cells, sparsity and total of the news matrix."""
     return matrix_profile(counts, "doc_id", "term", "count")
 
 
 def news_signed_term_counts(counts: DataFrame, sentiment_words: DataFrame, floor: float = 200) -> DataFrame:
+    """Polarity terms with weighted count at least ``floor``, negated for negative terms."""
     pol = class_lexicon(sentiment_words, "polarity").withColumnRenamed("word", "term")
     j = counts.join(pol, "term").groupBy("term", "sentiment").agg(F.sum("count").alias("n"))
     j = j.where(F.col("n") >= floor)
@@ -37,16 +39,19 @@ def news_signed_term_counts(counts: DataFrame, sentiment_words: DataFrame, floor
 
 
 def news_vocabulary(counts: DataFrame) -> DataFrame:
+    """The numbered news vocabulary ``(term_id, term, total)``."""
     return vocabulary(news_cells(counts), "term", "count")
 
 
 def news_count_vectors(counts: DataFrame, vocab: DataFrame | None = None) -> DataFrame:
+    """One sparse count vector per news document over the shared vocabulary."""
     cells = news_cells(counts)
     vocab = vocab if vocab is not None else vocabulary(cells, "term", "count")
     return counts_to_vectors(cells, vocab, "doc_id", "term", "count")
 
 
 def news_vector_round_trip(counts: DataFrame) -> DataFrame:
+    """The stored vectors unpacked back to ``(doc_id, term, count)`` cells."""
     cells = news_cells(counts)
     vocab = vocabulary(cells, "term", "count")
     vectors = counts_to_vectors(cells, vocab, "doc_id", "term", "count")
@@ -60,11 +65,13 @@ def news_topic_model(counts: DataFrame, k: int = NEWS_TOPICS, seed: int = NEWS_S
 
 
 def news_topic_terms(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The k most probable terms of each of the two news topics, ties kept."""
     beta = news_topic_model(counts)[3]
     return top_k_with_ties(beta, ["topic"], "beta", k).select("topic", "term", "beta")
 
 
 def news_document_topics(counts: DataFrame) -> DataFrame:
+    """Share of each news topic in each document."""
     return news_topic_model(counts)[4]
 
 
@@ -79,6 +86,7 @@ def topic_log_ratio(beta: DataFrame, floor: float = 0.001, k: int = 10) -> DataF
 
 
 def news_topic_log_ratio(counts: DataFrame) -> DataFrame:
+    """Terms separating the two news topics most, by log2 ratio of their probabilities."""
     return topic_log_ratio(news_topic_model(counts)[3])
 
 
