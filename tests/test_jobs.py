@@ -126,3 +126,22 @@ def test_histogram_counts_every_kept_row(spark, small_dir):
     per = {r["book_id"]: r["n"] for r in h.groupBy("book_id").agg(F.sum("n").alias("n")).collect()}
     assert {r["book_id"]: r["count"] for r in kept} == per
     assert h.groupBy("book_id").count().where("count != 30").count() == 0
+
+
+def test_merging_exports_one_at_a_time_equals_ingesting_all(spark):
+    # Made-up exports: the second re-fetches post 1 with new text and adds post 3.
+    base = tempfile.mkdtemp(prefix="sparktext-merge-")
+    a, b = dt.datetime(2016, 1, 2, tzinfo=UTC), dt.datetime(2016, 2, 2, tzinfo=UTC)
+    e1 = [(1, "p", "2016-01-01 10:00:00", "old", "web", a), (2, "q", "bad", "x", "web", a)]
+    e2 = [(1, "p", "2016-01-01 10:00:00", "new", "web", b), (3, "q", "2016-01-05 10:00:00", "y", None, b)]
+    for name, rows in (("e1", e1), ("e2", e2)):
+        _archive(spark, rows).write.parquet(os.path.join(base, name))
+    s1 = posts.merge_post_exports(spark, os.path.join(base, "e1"), os.path.join(base, "s1"))
+    s2 = posts.merge_post_exports(spark, os.path.join(base, "e2"), os.path.join(base, "s2"), previous_state=s1)
+    again = posts.merge_post_exports(spark, os.path.join(base, "e2"), os.path.join(base, "s2b"), previous_state=s1)
+    state = spark.read.parquet(s2)
+    good, bad = posts.post_archive_ingest(state)
+    all_good, all_bad = posts.post_archive_ingest(_archive(spark, e1 + e2))
+    assert sorted(map(tuple, good.collect())) == sorted(map(tuple, all_good.collect()))
+    assert sorted(r["post_id"] for r in bad.collect()) == sorted(r["post_id"] for r in all_bad.collect()) == [2]
+    assert sorted(map(tuple, state.collect())) == sorted(map(tuple, spark.read.parquet(again).collect()))
