@@ -41,9 +41,12 @@ def lexicon_methods(word_scores: DataFrame, sentiment_words: DataFrame,
 def lookup(tokens: DataFrame, lexicon: DataFrame, word_col: str = "word") -> DataFrame:
     """Inner join of token rows to a lexicon on the exact word (unmatched tokens drop out).
 
+    The lexicon is treated as a set: identical entries listed twice match once.
+
     Lexicons have a fixed size; the planner broadcasts them by their size
     estimate and keeps a shuffle join as the fallback for large ones.
     """
+    lexicon = lexicon.distinct()  # a repeated entry is the same entry; it must not double-count
     if word_col != "word":
         lexicon = lexicon.withColumnRenamed("word", word_col)
     return tokens.join(lexicon, word_col)

@@ -2,7 +2,7 @@
 WITH toks AS (
   SELECT unnest(regexp_extract_all(lower(text), '(?:\p{L}\p{M}*(?:[''.]\p{L}\p{M}*)*|\p{Nd}(?:[.,'']\p{Nd})*|_)+')) AS word FROM book_lines
 ), c AS (
-  SELECT s.word, s.sentiment, count(*) AS n FROM toks t JOIN sentiment_words s
+  SELECT s.word, s.sentiment, count(*) AS n FROM toks t JOIN (SELECT DISTINCT word, sentiment, lexicon FROM sentiment_words) s
   ON s.word = t.word AND s.lexicon = 'polarity' AND s.sentiment IN ('positive', 'negative')
   WHERE t.word NOT IN (SELECT word FROM stop_list) GROUP BY ALL
 ), wide AS (

@@ -4,4 +4,4 @@ WITH toks AS (
   FROM book_lines
 )
 SELECT book_id, block, count(*)::BIGINT AS matched, sum(value)::BIGINT AS score
-FROM toks JOIN word_scores USING (word) GROUP BY ALL
+FROM toks JOIN (SELECT DISTINCT word, value FROM word_scores) USING (word) GROUP BY ALL

@@ -4,7 +4,7 @@ WITH toks AS (
   FROM book_lines
 ), m AS (
   SELECT t.book_id, t.block, s.sentiment FROM toks t
-  JOIN sentiment_words s ON s.word = t.word AND s.lexicon = 'polarity' AND s.sentiment IN ('positive', 'negative')
+  JOIN (SELECT DISTINCT word, sentiment, lexicon FROM sentiment_words) s ON s.word = t.word AND s.lexicon = 'polarity' AND s.sentiment IN ('positive', 'negative')
 )
 SELECT book_id, block, count(*) FILTER (WHERE sentiment = 'positive') AS positive,
        count(*) FILTER (WHERE sentiment = 'negative') AS negative,

@@ -5,7 +5,7 @@ WITH toks AS (
 ), lx AS (
   SELECT 'score' AS method, word, value FROM word_scores
   UNION ALL
-  SELECT lexicon, word, CASE WHEN sentiment = 'positive' THEN 1 ELSE -1 END FROM sentiment_words
+  SELECT lexicon, word, CASE WHEN sentiment = 'positive' THEN 1 ELSE -1 END FROM (SELECT DISTINCT word, sentiment, lexicon FROM sentiment_words)
   WHERE lexicon IN ('polarity', 'emotion') AND sentiment IN ('positive', 'negative')
 )
 SELECT book_id, method, block, sum(value)::BIGINT AS sentiment FROM toks JOIN lx USING (word) GROUP BY ALL
