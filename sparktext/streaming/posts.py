@@ -1,8 +1,8 @@
 """Structured Streaming over post exports: running word counts and monthly usage.
 
 The archive folder is read as a file stream. Each post counts once, from
-its first-arriving row: ``dropDuplicates`` on ``post_id`` keeps that key in
-the state store across micro-batches. Aggregates run in update mode; every
+its first-arriving row: a stateful step keyed by ``post_id`` keeps a "seen"
+flag in the state store across micro-batches. Aggregates run in update mode; every
 micro-batch writes its changed rows under ``updates/batch=<id>`` (overwriting
 that one folder, so a replayed batch rewrites the same files), and the
 current table is the latest row per key. With the checkpoint folder a
@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sparktext.plans.posts import parse_created, post_tokens
 from sparktext.session import pin_utc
@@ -37,9 +39,28 @@ def read_post_stream(spark: SparkSession, archive_dir: str, pattern: str | None
     return reader.parquet(archive_dir)
 
 
+def _first_row(key, batches, state):
+    """Emit the earliest-fetched row of a post the first time the post is seen."""
+    if state.exists:
+        return
+    rows = pd.concat(list(batches), ignore_index=True)
+    order = ["fetched_at", "person", "created", "text", "source"]
+    first = rows.sort_values(order, kind="stable", na_position="first").head(1)
+    state.update((True,))
+    yield first
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each post_id once, from the first row that arrives for it."""
-    return stream.dropDuplicates(["post_id"])
+    """Each post_id once, from its first-arriving row.
+
+    Keyed state per post_id (a "seen" flag) drops every later arrival;
+    within one micro-batch the row with the earliest ``fetched_at`` is the
+    first to arrive. Each call sees only one post's rows of one batch.
+    """
+    from sparktext.session import ship_package
+    ship_package(stream.sparkSession)
+    return stream.groupBy("post_id").applyInPandasWithState(
+        _first_row, POST_ARCHIVE, "seen boolean", "append", GroupStateTimeout.NoTimeout)
 
 
 def word_count_stream(stream: DataFrame, stop_list: DataFrame) -> DataFrame:
