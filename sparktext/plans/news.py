@@ -138,10 +138,10 @@ def write_news_vectors(spark, folder, out_dir):
 
 def write_news_topics(spark, folder, out_dir):
     """Fit the news topic model and store it with its full β and γ tables."""
-    from sparktext.sources.tables import write_table
+    from sparktext.sources.tables import save_model, write_table
     _, _, model, beta, gamma = news_topic_model(_t(spark, folder).news_term_counts)
     if model is not None:  # no model for an empty matrix
-        model.write().overwrite().save(os.path.join(out_dir, "model"))
+        save_model(spark, model, os.path.join(out_dir, "model"))
     write_table(beta, os.path.join(out_dir, "beta"))
     write_table(gamma, os.path.join(out_dir, "gamma"))
     return out_dir

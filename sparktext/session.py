@@ -66,14 +66,18 @@ _SHIPPED: set[int] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per Spark context).
 
-    Jobs that run pandas code on executors call this; it zips the installed
-    package and adds it with ``addPyFile``, the same as ``--py-files``.
-    Deployments that install the package on every node can skip it by
-    setting ``sparktext.shipPackage=false``.
+    Jobs that run pandas code on executors call this. In local mode it zips
+    the package and adds it with ``addPyFile``, the same as ``--py-files``;
+    on a cluster the package is expected to arrive with the job or to be
+    installed on the nodes. ``sparktext.shipPackage=false`` turns it off.
     """
     sc = spark.sparkContext
     if id(sc) in _SHIPPED or spark.conf.get("sparktext.shipPackage", "true") == "false":
         return
+    if not (sc.master or "").startswith("local"):
+        # On a cluster the package comes with the job (spark-submit --py-files)
+        # or is installed on the nodes; nothing is built on the driver's disk.
+        return
     import zipfile
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     zip_path = os.path.join(tempfile.mkdtemp(prefix="sparktext-pyfiles-"), "sparktext.zip")

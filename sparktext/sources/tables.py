@@ -136,18 +136,35 @@ class Tables:
         raise AttributeError(name)
 
 
+OUTPUT_MARKER = "_SPARKTEXT_OUTPUT"  # file left in every folder this library writes
+
+
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as Parquet, replacing whatever a previous run left at ``path``.
+    """Write ``df`` as Parquet at ``path``, replacing the output of an earlier run there.
 
-    Overwrite mode makes reruns and restarts idempotent: a job that is run
-    again produces the same folder, never an appended duplicate. With
+    A rerun or a restart produces the same folder, never an appended
+    duplicate. Only folders that carry this library's output marker are
+    replaced; any other existing path is left alone and the write fails, so
+    a mistyped output path never deletes someone else's data. With
     ``partition_by`` the folder is split into one sub-folder per value, so
     later readers that filter on those columns prune whole folders.
     """
+    spark = df.sparkSession
+    fs, jpath = _file_system(spark, path)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath, OUTPUT_MARKER)
+    if fs.exists(jpath) and not fs.exists(marker):
+        raise FileExistsError(f"{path} exists and was not written by sparktext; not replacing it")
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    fs.create(marker, True).close()
     return path
 
 
@@ -174,3 +191,18 @@ def read_csv_table(spark: SparkSession, path: str, name: str, null_value: str |
                  .option("quote", '"').option("escape", '"')
                  .option("mode", "FAILFAST")
                  .csv(path))
+
+
+def save_model(spark: SparkSession, model, path: str) -> str:
+    """Save a Spark ML model at ``path`` with the same rule as :func:`write_table`.
+
+    An earlier model saved here by this library is replaced; any other
+    existing path makes the save fail instead of being deleted.
+    """
+    fs, jpath = _file_system(spark, path)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath, OUTPUT_MARKER)
+    if fs.exists(jpath) and not fs.exists(marker):
+        raise FileExistsError(f"{path} exists and was not written by sparktext; not replacing it")
+    model.write().overwrite().save(path)
+    fs.create(marker, True).close()
+    return path

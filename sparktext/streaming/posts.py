@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sparktext.plans.posts import parse_created, post_tokens
 from sparktext.session import pin_utc
-from sparktext.sources.tables import POST_ARCHIVE
+from sparktext.sources.tables import POST_ARCHIVE, write_table
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -94,7 +94,7 @@ def start_changelog(agg: DataFrame, out_dir: str, checkpoint_dir: str, available
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, "updates", f"batch={batch_id}"))
+        write_table(batch, os.path.join(out_dir, "updates", f"batch={batch_id}"))
 
     writer = (agg.writeStream.outputMode("update")
                  .option("checkpointLocation", checkpoint_dir)

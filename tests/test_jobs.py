@@ -145,3 +145,14 @@ def test_merging_exports_one_at_a_time_equals_ingesting_all(spark):
     assert sorted(map(tuple, good.collect())) == sorted(map(tuple, all_good.collect()))
     assert sorted(r["post_id"] for r in bad.collect()) == sorted(r["post_id"] for r in all_bad.collect()) == [2]
     assert sorted(map(tuple, state.collect())) == sorted(map(tuple, spark.read.parquet(again).collect()))
+
+
+def test_writer_never_replaces_foreign_folders(spark, small_dir):
+    import pytest
+    base = tempfile.mkdtemp(prefix="sparktext-test-")
+    foreign = os.path.join(base, "someone_else")
+    os.makedirs(foreign)
+    open(os.path.join(foreign, "keep.txt"), "w").write("not ours")  # made-up file for the test
+    with pytest.raises(FileExistsError):
+        books.write_book_word_tokens(spark, small_dir, foreign)
+    assert os.path.exists(os.path.join(foreign, "keep.txt"))
