@@ -105,3 +105,30 @@ def test_logistic_fit_matches_spark_glm(spark):
     glm = GeneralizedLinearRegression(family="binomial", link="logit", weightCol="w").fit(df)
     assert math.isclose(slope * x.std(), glm.coefficients[0], rel_tol=1e-6)
     assert math.isclose(se * x.std(), glm.summary.coefficientStandardErrors[0], rel_tol=1e-5)
+
+
+def test_topic_recovery_on_fixed_shares(spark):
+    from sparktext.plans.topics import topic_recovery
+    # Made-up topic shares: book A's chapters lean to topic 1, book B's to topic 2,
+    # B_3 ties between topics 1 and 2, and A_3 is claimed by topic 2.
+    rows = [("A_1", "A", 1, 1, 0.9), ("A_1", "A", 1, 2, 0.1), ("A_2", "A", 2, 1, 0.8), ("A_2", "A", 2, 2, 0.2),
+            ("A_3", "A", 3, 1, 0.3), ("A_3", "A", 3, 2, 0.7),
+            ("B_1", "B", 1, 1, 0.2), ("B_1", "B", 1, 2, 0.8), ("B_2", "B", 2, 1, 0.1), ("B_2", "B", 2, 2, 0.9),
+            ("B_3", "B", 3, 1, 0.5), ("B_3", "B", 3, 2, 0.5)]
+    g = spark.createDataFrame(rows, "document string, title string, chapter long, topic int, gamma double")
+    got = sorted((r["document"], r["topic"], r["correct"]) for r in topic_recovery(g).collect())
+    assert got == [("A_1", 1, True), ("A_2", 1, True), ("A_3", 2, False),
+                   ("B_1", 2, True), ("B_2", 2, True), ("B_3", 1, False), ("B_3", 2, True)]
+
+
+def test_strong_topic_keywords_on_fixed_shares(spark):
+    from sparktext.plans.topics import strong_topic_keywords
+    gamma = spark.createDataFrame([("r1", 1, 0.95), ("r2", 1, 0.99), ("r3", 1, 0.92), ("r4", 2, 0.5), ("r5", 1, 0.91)],
+                                  "oid string, topic int, gamma double")
+    kw = spark.createDataFrame([("r1", "OCEAN"), ("r1", "ICE"), ("r2", "OCEAN"), ("r2", "OCEAN"), ("r4", "SOIL"),
+                                ("r5", "ICE")], "oid string, keyword string")
+    got = [(r["topic"], r["keyword"], r["n"]) for r in strong_topic_keywords(gamma, kw, 0.9, 2)
+           .orderBy("topic", F.col("n").desc(), F.col("keyword").asc_nulls_last()).collect()]
+    assert got == [(1, "OCEAN", 3), (1, "ICE", 2)]
+    with_null = [(r["keyword"], r["n"]) for r in strong_topic_keywords(gamma, kw, 0.9, 5).collect()]
+    assert (None, 1) in with_null and ("SOIL", 1) not in with_null
