@@ -64,9 +64,17 @@ def largest_book(lines: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- frequencies
 
-def distinctive_words_by_book(lines: DataFrame, k: int = 15) -> DataFrame:
-    """The k words of highest tf-idf in each book (documents = books), ties at the cut kept."""
-    counts = count_by(line_words(lines, ["book_id"]), ["book_id", "word"])
+def distinctive_words_by_book(lines: DataFrame, k: int = 15, remove: list[str] | None = None) -> DataFrame:
+    """The k words of highest tf-idf in each book (documents = books), ties at the cut kept.
+
+    ``remove`` lists words to drop before counting (such as markup residue
+    or symbol names in technical texts); dropping them changes the book
+    totals, and so every tf, as an earlier filter should.
+    """
+    toks = line_words(lines, ["book_id"])
+    if remove:
+        toks = toks.where(~F.col("word").isin(*remove))
+    counts = count_by(toks, ["book_id", "word"])
     scored = tf_idf(counts, "book_id", "word")
     top = top_k_with_ties(scored, ["book_id"], "tf_idf", k, significant=12)
     return (top.join(book_titles(lines), "book_id")

@@ -156,3 +156,13 @@ def test_writer_never_replaces_foreign_folders(spark, small_dir):
     with pytest.raises(FileExistsError):
         books.write_book_word_tokens(spark, small_dir, foreign)
     assert os.path.exists(os.path.join(foreign, "keep.txt"))
+
+
+def test_removed_words_change_totals(spark, small_dir):
+    t = Tables(spark, small_dir)
+    top = books.distinctive_words_by_book(t.book_lines).orderBy(F.col("tf_idf").desc()).first()
+    again = books.distinctive_words_by_book(t.book_lines, remove=[top["word"]])
+    assert again.where(F.col("word") == top["word"]).count() == 0
+    other = again.where(F.col("book_id") == top["book_id"]).first()
+    base = books.book_zipf_ranks(t.book_lines).where(F.col("book_id") == top["book_id"]).first()["total"]
+    assert round(other["n"] / other["tf"]) == base - top["n"]
