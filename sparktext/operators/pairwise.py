@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from sparktext.operators.stats import pearson_from_moments
 from sparktext.session import materialize
@@ -45,8 +44,10 @@ def pairwise_count(df: DataFrame, item: str, feature: str | list[str], both: boo
 
 
 def with_ids(items: DataFrame, key: str, name: str = "_id") -> DataFrame:
-    """Number the rows of a (small, bounded) item table 0..V-1 in key order."""
-    return items.withColumn(name, (F.row_number().over(Window.orderBy(key)) - 1).cast("long"))
+    """Number the rows of an item table 0..V-1 in key order, by a distributed sort."""
+    from sparktext.operators.ranking import global_rank
+    ided = global_rank(items, "_rn", F.col(key).asc(), kind="row_number")
+    return ided.withColumn(name, (F.col("_rn") - 1).cast("long")).drop("_rn")
 
 
 def all_pairs(items: DataFrame, key: str) -> DataFrame:
