@@ -125,12 +125,15 @@ _DAYS = (17, 4297)  # the days from 1900-01-01 to 2099-12-31 as a product
 def _date(value: Column, key: Column) -> Column:
     """Another day of the years 1900 to 2099 in the same notation; other dates stay."""
     first, out = F.to_date(F.lit("1900-01-01")), value
-    for pattern, notation in ((r"^\d{4}-", "yyyy-MM-dd"), (r"^\d\d/", "dd/MM/yyyy"), (r"^\d\d\.", "dd.MM.yyyy")):
-        moved = lambda day, notation=notation: F.when(day.between(0, _DAYS[0] * _DAYS[1] - 1), _let(
+
+    def moved(notation: str) -> Callable[[Column], Column]:
+        return lambda day: F.when(day.between(0, _DAYS[0] * _DAYS[1] - 1), _let(
             _permute(F.array(F.floor(day / _DAYS[1]).cast("int"), (day % _DAYS[1]).cast("int")), F.array(*map(F.lit, _DAYS)), key),
             lambda new: F.date_format(F.date_add(first, F.get(new, F.lit(0)) * _DAYS[1] + F.get(new, F.lit(1))), notation)))
+
+    for pattern, notation in ((r"^\d{4}-", "yyyy-MM-dd"), (r"^\d\d/", "dd/MM/yyyy"), (r"^\d\d\.", "dd.MM.yyyy")):
         day = F.datediff(F.try_to_timestamp(value, F.lit(notation)), first)
-        out = F.when(value.rlike(pattern), F.coalesce(_let(day, moved), value)).otherwise(out)
+        out = F.when(value.rlike(pattern), F.coalesce(_let(day, moved(notation)), value)).otherwise(out)
     return out
 
 
