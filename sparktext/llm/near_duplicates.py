@@ -138,17 +138,23 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (full | ((100 + percent) * shared >= percent * (n + m)))
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
-    """The linked ones among ``pairs(u, v)``, decided on the whole texts."""
-    left = texts.select(F.col("doc_id").alias("u"), F.col("text").alias("text_u"))
-    right = texts.select(F.col("doc_id").alias("v"), F.col("text").alias("text_v"))
-    return pairs.join(left, "u").join(right, "v").mapInArrow(_verify(width, percent), "u long, v long")
+def _open(shared: DataFrame, holders: int) -> DataFrame:
+    """Rows of the shingles that more than ``holders`` documents hold."""
+    many = shared.groupBy("shingle").agg(F.count("*").alias("_n")).where(F.col("_n") > holders).select("shingle")
+    return shared.join(many, "shingle", "left_semi")
+
+
+def _compare(pairs: DataFrame, docs: DataFrame, percent: int, width: int) -> DataFrame:
+    """The linked ones among the stored ``pairs(u, v)``, decided on the whole texts."""
+    def texts(side: str) -> DataFrame:
+        ids = pairs.select(F.col(side).alias("doc_id")).distinct()
+        return with_ids(docs, ids).select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
+    return pairs.join(texts("u"), "u").join(texts("v"), "v").mapInArrow(_verify(width, percent), "u long, v long")
 
 
 def _classes(docs: DataFrame, shared: DataFrame, nodes: DataFrame, percent: int, width: int) -> DataFrame:
     """Components of the documents that share a shingle of their prefixes: ``(node, component)``."""
     involved = materialize(shared.select("doc_id").distinct())
-    texts = materialize(with_ids(docs, involved).groupBy("doc_id").agg(F.min("text").alias("text")))
     nodes = nodes.join(involved, "doc_id", "left_semi")
     sizes = shared.groupBy("doc_id").agg(F.first("n").alias("n")).join(nodes, "doc_id")
     sizes = materialize(sizes)
@@ -168,11 +174,13 @@ def _classes(docs: DataFrame, shared: DataFrame, nodes: DataFrame, percent: int,
         if tested is not None:
             pairs = pairs.join(tested, ["u", "v"], "left_anti")
         pairs = materialize(_filtered(pairs, sizes, percent))
-        new = materialize(_compare(pairs, texts, percent, width))
+        new = materialize(_compare(pairs, docs, percent, width))
         tested = pairs if tested is None else tested.union(pairs)
         n_new, n_tested = new.count(), pairs.count()
         if n_new:
             classes = _joined(classes, new)
+        if turn == 0:
+            shared = materialize(_open(shared, 2))  # the only pair of two holders has been compared
         turn += 1
         if n_new * 50 <= n_tested:
             break
@@ -186,7 +194,7 @@ def _classes(docs: DataFrame, shared: DataFrame, nodes: DataFrame, percent: int,
     pairs = (open_pairs.join(classes, "component")
              .select(F.least("doc_id", "node").alias("u"), F.greatest("doc_id", "node").alias("v"))
              .join(tested, ["u", "v"], "left_anti"))
-    new = materialize(_compare(_filtered(pairs, sizes, percent), texts, percent, width))
+    new = materialize(_compare(materialize(_filtered(pairs, sizes, percent)), docs, percent, width))
     if new.isEmpty():
         return classes
     return _joined(classes, new)
@@ -239,9 +247,15 @@ def near_duplicate_classes(docs: DataFrame, percent: int = SIMILARITY, width: in
     salt = F.when(frequent, F.pmod(F.xxhash64("doc_id"), F.lit(1024))).otherwise(0)
     held = Window.partitionBy("shingle", "salt")
     shared = (prefixes.withColumn("salt", salt).withColumn("holders", F.count("*").over(held))
+              .withColumn("one", F.when(frequent, F.col("shingle")).otherwise(F.bit_xor(F.xxhash64("doc_id")).over(held)))
+              .withColumn("two", F.when(frequent, F.lit(0)).otherwise(F.bit_xor(F.xxhash64(F.lit(1), "doc_id")).over(held)))
               .where(frequent | (F.col("holders") > 1)))
+    # Near copies share many shingles. Those with the same holders lead to the same pairs, and one
+    # of them is enough; "one" and "two" are a hash of the holders.
+    shared = (shared.groupBy("one", "two", "doc_id").agg(F.min(F.struct("shingle", "n", "place")).alias("s"))
+              .select("s.shingle", "doc_id", "s.n", "s.place"))
     nodes = originals.select(F.col("original").alias("doc_id"), "spread").dropDuplicates(["doc_id"])
-    shared = materialize(shared.select("shingle", "doc_id", "n", "place").join(nodes.select("doc_id"), "doc_id", "left_semi"))
+    shared = materialize(_open(shared.join(nodes.select("doc_id"), "doc_id", "left_semi"), 1))
 
     classes = _classes(docs, shared, nodes, percent, width)
     found = originals.join(classes, originals.original == classes.node, "left").select(
