@@ -4,7 +4,7 @@ The join never compares all pairs. The shingles of a text are put into one
 global order, rare ones first. Two texts that are similar enough must share
 a shingle among the first few of each (prefix filter), have similar sizes
 (length filter), leave enough shingles after the shared one (positional
-filter), and agree in how many shingles fall into each of 64 hash classes
+filter), and agree in how many shingles fall into each of 256 hash classes
 (suffix filter). Only pairs that pass all filters are compared, once each,
 on their whole shingle sets.
 
@@ -33,7 +33,8 @@ from sparktext.session import materialize, ship_package
 from sparktext.sources.tables import table_path
 
 SIMILARITY = 75  # percent of the union that two shingle sets must share
-CLASSES = 64  # hash classes of the suffix filter
+CLASSES = 256  # hash classes of the suffix filter
+FULL = 127  # largest count of a hash class
 COUNTED = 1 << 22  # shingles counted together when looking for frequent ones
 FREQUENT = 8  # copies among those that make a shingle frequent
 ORDERED = 1 << 19  # most frequent shingles that get a place in the order; the rest counts as rare
@@ -57,7 +58,7 @@ def _profile(width: int):
         k = int(often.sum())
         return pa.RecordBatch.from_arrays([
             pa.nulls(k, pa.int64()), pa.array(n[often].astype(np.int64)), pa.array(values[often].view(np.int64)),
-            pa.nulls(k, pa.int64()), pa.nulls(k, pa.list_(pa.int16()))], names=names)
+            pa.nulls(k, pa.int64()), pa.nulls(k, pa.list_(pa.int8()))], names=names)
 
     names = ["doc_id", "n", "a", "b", "spread"]
 
@@ -68,11 +69,13 @@ def _profile(width: int):
                 a, b = sequence_hashes(words, counts)
                 texts = np.repeat(np.arange(len(counts)), sizes)
                 spread = np.bincount(texts * CLASSES + (values % np.uint64(CLASSES)).astype(np.int64), minlength=len(counts) * CLASSES)
+                spread = spread.reshape(-1, CLASSES)
+                spread[spread.max(axis=1) > FULL] = -1  # too large to count, see _may_link
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id")[row:row + len(counts)].cast(pa.int64()), pa.array(sizes.astype(np.int64)),
                     pa.array(a.view(np.int64)), pa.array(b.view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(np.arange(0, len(spread) + 1, CLASSES, dtype=np.int32)),
-                                             pa.array(np.minimum(spread, 32767).astype(np.int16)))], names=names)
+                    pa.ListArray.from_arrays(pa.array(np.arange(0, spread.size + 1, CLASSES, dtype=np.int32)),
+                                             pa.array(spread.reshape(-1).astype(np.int8)))], names=names)
                 held.append(values)
                 size += len(values)
                 if size >= COUNTED:
@@ -134,7 +137,7 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     """Length and suffix filter between two rows with ``n`` and ``spread``."""
     shared = F.aggregate(F.zip_with(f"{a}.spread", f"{b}.spread", lambda x, y: F.least(x, y).cast("int")), F.lit(0), lambda s, x: s + x)
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    full = (n > 32767) | (m > 32767)  # class counts stop there
+    full = (F.get(f"{a}.spread", F.lit(0)) < 0) | (F.get(f"{b}.spread", F.lit(0)) < 0)  # no counts: the pair is compared
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (full | ((100 + percent) * shared >= percent * (n + m)))
 
 
@@ -228,7 +231,7 @@ def near_duplicate_classes(docs: DataFrame, percent: int = SIMILARITY, width: in
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select("doc_id", "text")
-    profile = materialize(docs.mapInArrow(_profile(width), "doc_id long, n long, a long, b long, spread array<short>"))
+    profile = materialize(docs.mapInArrow(_profile(width), "doc_id long, n long, a long, b long, spread array<tinyint>"))
     documents = profile.where("spread is not null")
     originals = documents.where("n > 0 and doc_id is not null").groupBy("a", "b").agg(
         F.min("doc_id").alias("original"), F.first("n").alias("n"), F.first("spread").alias("spread"))
