@@ -103,7 +103,7 @@ def group_shingles(words: np.ndarray, counts: np.ndarray, width: int = WIDTH) ->
     n = len(words)
     mixed = [mix(words + np.uint64(i)) for i in range(width)]
     whole = np.zeros(n, np.uint64)  # the shingle that starts at each word, if its text is long enough
-    for i in range(width):
+    for i in range(min(width, n)):
         whole[:n - i] = whole[:n - i] * _BASE + mixed[i][i:]
     whole = mix(whole)
     ends = np.cumsum(counts)
