@@ -187,15 +187,22 @@ def _classes(docs: DataFrame, shared: DataFrame, nodes: DataFrame, percent: int,
         turn += 1
         if n_new * 50 <= n_tested:
             break
-    # What pivots have not joined: each document of the smaller class against the members of the larger.
-    rows = shared.join(classes.withColumnRenamed("node", "doc_id"), "doc_id")
+    # What pivots have not joined: each document of the smaller class meets the larger class either
+    # as a whole or shingle by shingle, whichever makes fewer pairs. Both hold every possible link.
+    rows = materialize(shared.join(classes.withColumnRenamed("node", "doc_id"), "doc_id"))
     members = classes.groupBy("component").agg(F.count("*").alias("members"))
-    met = rows.join(members, "component").select("shingle", "component", "members").distinct()
-    smaller = rows.join(members, "component").select("shingle", "doc_id", F.struct("members", "component").alias("own"))
-    open_pairs = (smaller.join(met.select("shingle", F.struct("members", "component").alias("other")), "shingle")
-                  .where("own < other").select("doc_id", F.col("other.component").alias("component")).distinct())
-    pairs = (open_pairs.join(classes, "component")
-             .select(F.least("doc_id", "node").alias("u"), F.greatest("doc_id", "node").alias("v"))
+    own = F.struct("members", "component")
+    met = rows.groupBy("shingle", "component").agg(F.count("*").alias("holders")).join(members, "component")
+    open_pairs = materialize(
+        rows.join(members, "component").select("shingle", "doc_id", own.alias("own"))
+        .join(met.select("shingle", "holders", own.alias("other")), "shingle").where("own < other")
+        .groupBy("doc_id", F.col("other.component").alias("component"))
+        .agg(F.sum("holders").alias("by_shingle"), F.first("other.members").alias("members")))
+    whole = open_pairs.where("members <= by_shingle").select("doc_id", "component").join(classes, "component").select("doc_id", "node")
+    single = (open_pairs.where("members > by_shingle").select("doc_id", "component")
+              .join(rows.select("doc_id", "shingle"), "doc_id")
+              .join(rows.select("shingle", "component", F.col("doc_id").alias("node")), ["shingle", "component"]).select("doc_id", "node"))
+    pairs = (whole.union(single).select(F.least("doc_id", "node").alias("u"), F.greatest("doc_id", "node").alias("v")).distinct()
              .join(tested, ["u", "v"], "left_anti"))
     new = materialize(_compare(materialize(_filtered(pairs, sizes, percent)), docs, percent, width))
     if new.isEmpty():
