@@ -1,51 +1,23 @@
-"""Bounded-memory summaries: frequent items with guaranteed error.
-
-``frequent_items`` keeps a Misra–Gries summary of at most ``capacity``
-counters per task. Each Arrow batch is counted, added to the summary, and
-when the summary grows past its capacity every counter is lowered by the
-(capacity+1)-th largest value and non-positive counters are dropped. The
-per-task summaries are mergeable by addition (one small shuffle). Every
-estimate is at most the true count and at least the true count minus
-N / (capacity + 1), N being the number of items summarised.
-"""
+"""Bounded-memory summaries: frequent items with bounded error."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _summarise(col: str, capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            summary = summary.add(pdf[col].value_counts(), fill_value=0)
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        yield pd.DataFrame({"item": summary.index.astype(str), "n": summary.to_numpy(dtype="int64")})
-    return run
-
-
-def frequent_items(df: DataFrame, col: str, capacity: int) -> DataFrame:
-    """``(item, n)`` lower-bound estimates for every item that can be frequent; see the module notes."""
-    from sparktext.session import ship_package
-    ship_package(df.sparkSession)
-    partial = df.select(col).where(F.col(col).isNotNull()).mapInPandas(_summarise(col, capacity), "item string, n long")
-    return partial.groupBy("item").agg(F.sum("n").alias("n"))
-
-
 def heavy_hitters(df: DataFrame, col: str, share: float, error: float) -> DataFrame:
-    """Items whose count is at least ``share`` of all rows, with counts within ``error`` of the total.
+    """``(item, n)`` for items that make up at least ``share`` of all non-null rows, from one pass.
 
-    The output holds every item with true count >= share·N and none with
-    true count < (share − error)·N; estimates are low by at most error·N.
+    Every such item is found, none below ``share - error`` is, and counts are
+    within ``error`` of the total. The summary tracks 3.5 / ``error`` items
+    whatever the size of the input.
     """
-    capacity = int(1.0 / error)
-    total = df.select(F.count(F.col(col))).scalar()
-    est = frequent_items(df, col, capacity)
-    return est.where(F.col("n") >= F.lit(share) * total - total / F.lit(capacity + 1))
+    tracked = math.ceil(3.5 / error)
+    most = math.ceil(1 / max(share - error, error))  # no more items can be that frequent
+    found = df.select(col).where(F.col(col).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{col}`, {min(most, tracked)}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return (found.select("total", F.explode("top").alias("t")).select(F.col("t.item").alias("item"), F.col("t.count").alias("n"), "total")
+            .where(F.col("n") >= F.lit(share) * F.col("total")).drop("total"))

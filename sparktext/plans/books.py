@@ -102,15 +102,15 @@ def zipf_law_fit(lines: DataFrame, lo: int = 10, hi: int = 500) -> DataFrame:
     return least_squares(pts, "x", "y").select("slope", "intercept", "points")
 
 
-def book_term_frequency_histogram(lines: DataFrame, bins: int = 30, upper: float = 0.0009) -> DataFrame:
-    """Distribution of term frequencies n / book total per book, in ``bins`` shared bins up to ``upper``.
+def book_term_frequency_histogram(lines: DataFrame, bins: int = 30) -> DataFrame:
+    """Distribution of term frequencies per book, in ``bins`` shared bins of log10(n / book total).
 
     The data behind the long-tailed term-frequency histograms: most words
-    are rare, a few are very common. Frequencies above ``upper`` are left
-    out, and the bins split the remaining range evenly for all books.
+    are rare, a few are very common. The bins split the whole range evenly on
+    a logarithmic scale, so every word of every book is counted.
     """
-    ranks = book_zipf_ranks(lines).where(F.col("tf") <= upper)
-    return histogram(ranks, ["book_id"], "tf", bins)
+    ranks = book_zipf_ranks(lines).select("book_id", F.log10("tf").alias("log_tf"))
+    return histogram(ranks, ["book_id"], "log_tf", bins)
 
 
 def book_term_weights(lines: DataFrame, stop_list: DataFrame, k: int = 100) -> DataFrame:
@@ -169,8 +169,8 @@ def approx_frequent_words(lines: DataFrame, stop_list: DataFrame, share: float =
                           error: float = 0.00025) -> DataFrame:
     """Non-stop words making up at least ``share`` of all occurrences, from one bounded-memory pass.
 
-    Counts are Misra-Gries estimates, low by at most ``error`` of all
-    occurrences; no word below ``share - error`` of them is reported.
+    Counts are estimates within ``error`` of all occurrences; no word below
+    ``share - error`` of them is reported.
     """
     from sparktext.operators.sketches import heavy_hitters
     toks = content_words(lines, stop_list, ["book_id"]).select("word")
@@ -348,10 +348,10 @@ def book_top_sentiment_words(lines: DataFrame, sentiment_words: DataFrame, k: in
 
 
 def book_emotion_words(lines: DataFrame, sentiment_words: DataFrame, emotion: str = "joy") -> DataFrame:
-    """Occurrences per book of the words of one emotion class."""
+    """Occurrences per book of the words of one emotion class, most frequent first."""
     toks = line_words(lines, ["book_id"])
     lx = class_lexicon(sentiment_words, "emotion", [emotion]).select("word")
-    return count_by(toks.join(lx, "word", "left_semi"), ["book_id", "word"])
+    return count_by(toks.join(lx, "word", "left_semi"), ["book_id", "word"]).orderBy(F.desc("n"), "book_id", "word")
 
 
 def book_contrast_term_weights(lines: DataFrame, sentiment_words: DataFrame, stop_list: DataFrame,

@@ -21,7 +21,7 @@ MESSAGE_KEY = ["newsgroup", "message_id"]
 # Words whose following word is read as negated in message bodies.
 MESSAGE_NEGATORS = ["not", "no", "never", "without", "don't", "can't"]
 BODY_LINE = r"^[^>]+[A-Za-z0-9]"           # a body line: no quote mark, at least two characters
-ATTRIBUTION_END = r"writes(:|\.\.\.)$"      # "... writes:" attribution lines
+ATTRIBUTION_END = r"writes(:|\.\.\.)\z"     # "... writes:" attribution lines
 ATTRIBUTION_START = r"^In article <"
 
 

@@ -1,13 +1,13 @@
--- Term frequencies per book up to 0.0009 in 30 shared equal-width bins, empty bins included.
+-- log10 of the term frequencies per book in 30 shared equal-width bins, empty bins included.
 WITH toks AS (
   SELECT book_id, unnest(regexp_extract_all(lower(text), '(?:\p{L}\p{M}*(?:[''.]\p{L}\p{M}*)*|\p{Nd}(?:[.,'']\p{Nd})*|_)+')) AS word
   FROM book_lines
 ), counts AS (
   SELECT book_id, word, count(*) AS n FROM toks GROUP BY ALL
 ), tf AS (
-  SELECT book_id, n / sum(n) OVER (PARTITION BY book_id) AS tf FROM counts
+  SELECT book_id, log10(n / sum(n) OVER (PARTITION BY book_id)) AS tf FROM counts
 ), kept AS (
-  SELECT * FROM tf WHERE tf <= 0.0009
+  SELECT * FROM tf
 ), r AS (
   SELECT min(tf) AS lo, max(tf) AS hi, (max(tf) - min(tf)) / 30 AS width FROM kept
 ), b AS (

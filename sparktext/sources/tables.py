@@ -1,7 +1,7 @@
 """Readers and writers for the corpora and word lists, with explicit schemas.
 
-Every reader names its schema instead of inferring it, so a file with a
-changed layout fails loudly at read time and Parquet scans read only the
+Every reader checks the stored schema against the declared one, so a file
+with a changed layout fails loudly at read time and Parquet scans read only the
 columns a job selects (column pruning) and skip row groups by the pushed
 filters.
 """
@@ -99,23 +99,29 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give a scan at least one partition per core.
+INPUT_PARTITIONS = "sparktext.inputPartitions"  # deals every table anew to so many partitions; off by default
 
-    A large input already splits into many file splits and is returned as it
-    is. A small file with a single row group is read by one task, which would
-    leave the CPU-heavy tokenizing on one core; such inputs are spread
-    round-robin over the cores (a shuffle of a small table only).
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+
+def check_layout(rows: DataFrame, schema: T.StructType, name: str) -> DataFrame:
+    """``rows`` with the columns of ``schema``; an error if the stored table lacks one or types it otherwise."""
+    stored = {f.name: f.dataType for f in rows.schema.fields}
+    wrong = [f"{f.name} {f.dataType.simpleString()}" for f in schema.fields
+             if f.name not in stored or stored[f.name].simpleString() != f.dataType.simpleString()]
+    if wrong:
+        raise ValueError(f"{name} does not have the columns {', '.join(wrong)}; it has {rows.schema.simpleString()}")
+    return rows.select(*schema.names)
+
+
+def read_rows(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet files that should hold table ``name``, and check their own schema against it."""
+    rows = check_layout(spark.read.parquet(path), SCHEMAS[name], name)
+    partitions = spark.conf.get(INPUT_PARTITIONS, None)
+    return rows.repartition(int(partitions)) if partitions else rows
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one named table from ``folder`` with its declared schema, spread over the cores."""
-    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)))
+    """Read one named table from ``folder`` with its declared schema."""
+    return read_rows(spark, table_path(folder, name), name)
 
 
 class Tables:

@@ -1,86 +1,51 @@
-"""Structured Streaming over post exports: running word counts and monthly usage.
-
-The archive folder is read as a file stream. Each post counts once, from
-its first-arriving row: a stateful step keyed by ``post_id`` keeps a "seen"
-flag in the state store across micro-batches. Aggregates run in update mode; every
-micro-batch writes its changed rows under ``updates/batch=<id>`` (overwriting
-that one folder, so a replayed batch rewrites the same files), and the
-current table is the latest row per key. With the checkpoint folder a
-stopped query resumes where it left off, without losing or double-counting
-posts.
+"""Structured Streaming over post exports: word counts and monthly usage.
+
+The archive is read as a file stream. A post may arrive several times; the
+row fetched first counts, in whatever order the files are read. A running
+minimum per ``post_id`` keeps that row in the state store, and every
+micro-batch writes the posts whose row is new or was replaced by an earlier
+fetch under ``updates/batch=<id>`` (overwriting that one folder, so a
+replayed batch rewrites the same files). Counts are made from the latest row
+per post. With the checkpoint folder a stopped query resumes where it left
+off, without losing or double-counting posts.
 """
 
 from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sparktext.plans.posts import parse_created, post_tokens
-from sparktext.session import pin_utc
-from sparktext.sources.tables import POST_ARCHIVE, write_table
+from sparktext.session import pin_utc, scratch_path
+from sparktext.sources.tables import POST_ARCHIVE, read_table, table_path, write_table
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_post_stream(spark: SparkSession, archive_dir: str, pattern: str | None = None,
-                     files_per_batch: int = 1) -> DataFrame:
-    """The post export files in ``archive_dir`` (optionally only names matching ``pattern``) as a stream.
-
-    Files are taken oldest first, ``files_per_batch`` per micro-batch.
-    """
-    reader = spark.readStream.schema(POST_ARCHIVE).option("maxFilesPerTrigger", files_per_batch)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return reader.parquet(archive_dir)
-
-
-def _first_row(key, batches, state):
-    """Emit the earliest-fetched row of a post the first time the post is seen."""
-    if state.exists:
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    order = ["fetched_at", "person", "created", "text", "source"]
-    first = rows.sort_values(order, kind="stable", na_position="first").head(1)
-    state.update((True,))
-    yield first
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each post_id once, from its first-arriving row.
-
-    Keyed state per post_id (a "seen" flag) drops every later arrival;
-    within one micro-batch the row with the earliest ``fetched_at`` is the
-    first to arrive. Each call sees only one post's rows of one batch.
-    """
-    from sparktext.session import ship_package
-    ship_package(stream.sparkSession)
-    return stream.groupBy("post_id").applyInPandasWithState(
-        _first_row, POST_ARCHIVE, "seen boolean", "append", GroupStateTimeout.NoTimeout)
-
-
-def word_count_stream(stream: DataFrame, stop_list: DataFrame) -> DataFrame:
-    """Running occurrences per (person, word) of first-arriving posts."""
-    posts = first_arrivals(stream).withColumn("created_at", parse_created("created"))
-    toks = post_tokens(posts, stop_list, keep=["post_id", "person"])
-    return toks.groupBy("person", "word").agg(F.count(F.lit(1)).alias("n"))
-
-
-def monthly_usage_stream(stream: DataFrame, stop_list: DataFrame, late_tolerance: str = "3650 days") -> DataFrame:
-    """Running monthly occurrences per (month, person, word), by post creation time.
-
-    Rows are aggregated by their event time however late they arrive; the
-    watermark only bounds how long finished months are kept in state, and
-    its tolerance is far above the lateness seen in exports.
-    """
-    posts = (first_arrivals(stream).withColumn("created_at", parse_created("created"))
-             .where(F.col("created_at").isNotNull())
-             .withWatermark("created_at", late_tolerance))
-    toks = post_tokens(posts, stop_list, keep=["post_id", "person", "created_at"]).where(~F.col("word").startswith("@"))
+def read_post_stream(spark: SparkSession, archive: str, files_per_batch: int = 1) -> DataFrame:
+    """The export files at ``archive``, one file or a folder of them, as a stream of ``files_per_batch`` each."""
+    return spark.readStream.schema(POST_ARCHIVE).option("maxFilesPerTrigger", files_per_batch).parquet(archive)
+
+
+def first_fetches(stream: DataFrame) -> DataFrame:
+    """Each post_id once, with its earliest-fetched row so far."""
+    rest = [c for c in POST_ARCHIVE.names if c not in ("post_id", "fetched_at")]
+    first = stream.groupBy("post_id").agg(F.min(F.struct("fetched_at", *rest)).alias("p"))
+    return first.select("post_id", *[f"p.{c}" for c in POST_ARCHIVE.names if c != "post_id"])
+
+
+def word_counts(posts: DataFrame, stop_list: DataFrame) -> DataFrame:
+    """Occurrences per (person, word)."""
+    return post_tokens(posts, stop_list, keep=["post_id", "person"]).groupBy("person", "word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def monthly_usage(posts: DataFrame, stop_list: DataFrame) -> DataFrame:
+    """Monthly occurrences per (month, person, word), by post creation time, however late a post arrived."""
+    dated = posts.withColumn("created_at", parse_created("created")).where(F.col("created_at").isNotNull())
+    toks = post_tokens(dated, stop_list, keep=["post_id", "person", "created_at"]).where(~F.col("word").startswith("@"))
     return (toks.withColumn("month", F.date_trunc("month", "created_at"))
                 .groupBy("month", "person", "word").agg(F.count(F.lit(1)).alias("n")))
 
@@ -113,41 +78,32 @@ def current_table(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFra
                    .drop("_rn", "batch"))
 
 
-def run_word_counts(spark: SparkSession, archive_dir: str, stop_list: DataFrame, out_dir: str,
-                    checkpoint_dir: str, pattern: str | None = None) -> DataFrame:
-    """Process every export now in ``archive_dir`` (resuming from the checkpoint) and return the counts."""
-    stream = read_post_stream(spark, archive_dir, pattern)
-    q = start_changelog(word_count_stream(stream, stop_list), out_dir, checkpoint_dir)
-    q.awaitTermination()
-    return current_table(spark, out_dir, ["person", "word"]).select("person", "word", "n")
+def _first_posts(spark: SparkSession, archive: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Process every export now in ``archive``, resuming from the checkpoint; the first row of each post."""
+    start_changelog(first_fetches(read_post_stream(spark, archive)), out_dir, checkpoint_dir).awaitTermination()
+    return current_table(spark, out_dir, ["post_id"])
 
 
-def run_monthly_usage(spark: SparkSession, archive_dir: str, stop_list: DataFrame, out_dir: str,
-                      checkpoint_dir: str, pattern: str | None = None) -> DataFrame:
-    """Process every export now in ``archive_dir`` (resuming from the checkpoint) and return monthly usage."""
-    pin_utc(spark)
-    stream = read_post_stream(spark, archive_dir, pattern)
-    q = start_changelog(monthly_usage_stream(stream, stop_list), out_dir, checkpoint_dir)
-    q.awaitTermination()
-    return current_table(spark, out_dir, ["month", "person", "word"]).select("month", "person", "word", "n")
+def run_word_counts(spark: SparkSession, archive: str, stop_list: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Word counts over every export in ``archive`` so far."""
+    return word_counts(_first_posts(spark, archive, out_dir, checkpoint_dir), stop_list)
 
 
-# --------------------------------------------------------------------------- jobs over a table folder
+def run_monthly_usage(spark: SparkSession, archive: str, stop_list: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Monthly usage over every export in ``archive`` so far."""
+    pin_utc(spark)
+    return monthly_usage(_first_posts(spark, archive, out_dir, checkpoint_dir), stop_list)
 
-ARCHIVE_FILES = "post_archive*.parquet"  # export files of a table folder
 
+# --------------------------------------------------------------------------- jobs over a table folder
 
 def streaming_post_word_counts_job(spark, folder):
-    from sparktext.session import scratch_path
-    from sparktext.sources.tables import read_table
     run = scratch_path(spark, "post-word-counts")
-    return run_word_counts(spark, folder, read_table(spark, folder, "stop_list"),
-                           os.path.join(run, "out"), os.path.join(run, "checkpoint"), ARCHIVE_FILES)
+    return run_word_counts(spark, table_path(folder, "post_archive"), read_table(spark, folder, "stop_list"),
+                           os.path.join(run, "out"), os.path.join(run, "checkpoint"))
 
 
 def streaming_monthly_word_usage_job(spark, folder):
-    from sparktext.session import scratch_path
-    from sparktext.sources.tables import read_table
     run = scratch_path(spark, "monthly-word-usage")
-    return run_monthly_usage(spark, folder, read_table(spark, folder, "stop_list"),
-                             os.path.join(run, "out"), os.path.join(run, "checkpoint"), ARCHIVE_FILES)
+    return run_monthly_usage(spark, table_path(folder, "post_archive"), read_table(spark, folder, "stop_list"),
+                             os.path.join(run, "out"), os.path.join(run, "checkpoint"))

@@ -28,7 +28,7 @@ def test_frequent_words_with_tiny_capacity(spark):
     rows = [("hot",)] * 400 + [(f"w{i % 50}",) for i in range(600)]
     df = spark.createDataFrame(rows, "word string").repartition(4)
     got = {r["item"]: r["n"] for r in heavy_hitters(df, "word", 0.2, 0.05).collect()}
-    assert "hot" in got and 400 - 0.05 * 1000 <= got["hot"] <= 400
+    assert "hot" in got and abs(got["hot"] - 400) <= 0.05 * 1000
     assert all(k == "hot" for k in got)
 
 

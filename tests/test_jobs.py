@@ -122,9 +122,9 @@ def test_post_csv_round_trip(spark, small_dir):
 def test_histogram_counts_every_kept_row(spark, small_dir):
     t = Tables(spark, small_dir)
     h = books.book_term_frequency_histogram(t.book_lines)
-    kept = books.book_zipf_ranks(t.book_lines).where("tf <= 0.0009").groupBy("book_id").count().collect()
+    kept = books.book_zipf_ranks(t.book_lines).groupBy("book_id").count().collect()
     per = {r["book_id"]: r["n"] for r in h.groupBy("book_id").agg(F.sum("n").alias("n")).collect()}
-    assert {r["book_id"]: r["count"] for r in kept} == per
+    assert kept and {r["book_id"]: r["count"] for r in kept} == per
     assert h.groupBy("book_id").count().where("count != 30").count() == 0
 
 

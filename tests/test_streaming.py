@@ -55,3 +55,17 @@ def test_monthly_usage_accepts_late_posts(spark):
     rows = streams.run_monthly_usage(spark, src, stop, out, ckpt).collect()
     got = {(r["month"].month, r["word"]): r["n"] for r in rows}
     assert got == {(3, "pear"): 1, (1, "pear"): 1}
+
+
+def test_earliest_fetch_counts_whatever_the_file_order(spark):
+    # Made-up exports: the file read first holds the later fetch of the same post.
+    base = tempfile.mkdtemp(prefix="sparktext-stream-")
+    src, out, ckpt = (os.path.join(base, d) for d in ("post_archive.parquet", "out", "ckpt"))
+    os.makedirs(src)
+    for name, text, month, age in (("a", "edited pear", 6, 100), ("b", "apple", 1, 0)):
+        path = os.path.join(src, f"{name}.parquet")
+        _write_export(path, [(1, "p", "2016-01-01 09:00:00", text, dt.datetime(2016, month, 1, tzinfo=UTC))])
+        os.utime(path, (1_600_000_000 - age, 1_600_000_000 - age))
+    stop = spark.createDataFrame([("the", "core")], "word string, lexicon string")
+    rows = streams.run_word_counts(spark, src, stop, out, ckpt).collect()
+    assert [(r["person"], r["word"], r["n"]) for r in rows] == [("p", "apple", 1)]
