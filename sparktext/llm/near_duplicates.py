@@ -38,6 +38,7 @@ FULL = 127  # largest count of a hash class
 COUNTED = 1 << 22  # shingles counted together when looking for frequent ones
 FREQUENT = 8  # copies among those that make a shingle frequent
 ORDERED = 1 << 19  # most frequent shingles that get a place in the order; the rest counts as rare
+FEW_LINKS = 500  # pivots stop when a turn links less than one in so many documents
 HASH_BITS = 58  # of an order value; the bits above hold the frequency
 
 
@@ -158,6 +159,7 @@ def _compare(pairs: DataFrame, docs: DataFrame, percent: int, width: int) -> Dat
 def _classes(docs: DataFrame, shared: DataFrame, nodes: DataFrame, percent: int, width: int) -> DataFrame:
     """Components of the documents that share a shingle of their prefixes: ``(node, component)``."""
     involved = materialize(shared.select("doc_id").distinct())
+    n_involved = involved.count()
     nodes = nodes.join(involved, "doc_id", "left_semi")
     sizes = shared.groupBy("doc_id").agg(F.first("n").alias("n")).join(nodes, "doc_id")
     sizes = materialize(sizes)
@@ -179,13 +181,13 @@ def _classes(docs: DataFrame, shared: DataFrame, nodes: DataFrame, percent: int,
         pairs = materialize(_filtered(pairs, sizes, percent))
         new = materialize(_compare(pairs, docs, percent, width))
         tested = pairs if tested is None else tested.union(pairs)
-        n_new, n_tested = new.count(), pairs.count()
+        n_new = new.count()
         if n_new:
             classes = _joined(classes, new)
         if turn == 0:
             shared = materialize(_open(shared, 2))  # the only pair of two holders has been compared
         turn += 1
-        if n_new * 50 <= n_tested:
+        if n_new * FEW_LINKS <= n_involved:
             break
     # What pivots have not joined: each document of the smaller class meets the larger class either
     # as a whole or shingle by shingle, whichever makes fewer pairs. Both hold every possible link.
@@ -198,7 +200,9 @@ def _classes(docs: DataFrame, shared: DataFrame, nodes: DataFrame, percent: int,
         .join(met.select("shingle", "holders", own.alias("other")), "shingle").where("own < other")
         .groupBy("doc_id", F.col("other.component").alias("component"))
         .agg(F.sum("holders").alias("by_shingle"), F.first("other.members").alias("members")))
-    whole = open_pairs.where("members <= by_shingle").select("doc_id", "component").join(classes, "component").select("doc_id", "node")
+    left, right = sizes.alias("x"), sizes.join(classes, F.col("doc_id") == F.col("node")).alias("y")
+    whole = (open_pairs.where("members <= by_shingle").select("doc_id", "component").join(left, "doc_id").alias("x")
+             .join(right, (F.col("x.component") == F.col("y.component")) & _may_link("x", "y", percent)).select("x.doc_id", "y.node"))
     single = (open_pairs.where("members > by_shingle").select("doc_id", "component")
               .join(rows.select("doc_id", "shingle"), "doc_id")
               .join(rows.select("shingle", "component", F.col("doc_id").alias("node")), ["shingle", "component"]).select("doc_id", "node"))
