@@ -29,7 +29,8 @@ from pyspark.sql.window import Window
 from sparktext.llm.components import connected_components
 from sparktext.llm.rows import with_ids, without_ids
 from sparktext.llm.shingles import WIDTH, distinct_sorted, group_shingles, sequence_hashes, word_groups
-from sparktext.session import materialize, ship_package
+from sparktext.llm.stored import release_shuffles, stored
+from sparktext.session import ship_package
 from sparktext.sources.tables import table_path
 
 SIMILARITY = 75  # percent of the union that two shingle sets must share
@@ -158,11 +159,11 @@ def _compare(pairs: DataFrame, docs: DataFrame, percent: int, width: int) -> Dat
 
 def _classes(docs: DataFrame, shared: DataFrame, nodes: DataFrame, percent: int, width: int) -> DataFrame:
     """Components of the documents that share a shingle of their prefixes: ``(node, component)``."""
-    involved = materialize(shared.select("doc_id").distinct())
+    involved = stored(shared.select("doc_id").distinct())
     n_involved = involved.count()
     nodes = nodes.join(involved, "doc_id", "left_semi")
     sizes = shared.groupBy("doc_id").agg(F.first("n").alias("n")).join(nodes, "doc_id")
-    sizes = materialize(sizes)
+    sizes = stored(sizes)
     classes = sizes.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
     tested = None
     turn = 0
@@ -178,24 +179,25 @@ def _classes(docs: DataFrame, shared: DataFrame, nodes: DataFrame, percent: int,
                  .select(F.greatest("doc_id", "pivot.doc_id").alias("v"), F.least("doc_id", "pivot.doc_id").alias("u")).distinct())
         if tested is not None:
             pairs = pairs.join(tested, ["u", "v"], "left_anti")
-        pairs = materialize(_filtered(pairs, sizes, percent))
-        new = materialize(_compare(pairs, docs, percent, width))
+        pairs = stored(_filtered(pairs, sizes, percent))
+        new = stored(_compare(pairs, docs, percent, width))
+        release_shuffles(docs.sparkSession)
         tested = pairs if tested is None else tested.union(pairs)
         n_new = new.count()
         if n_new:
             classes = _joined(classes, new)
         if turn == 0:
-            shared = materialize(_open(shared, 2))  # the only pair of two holders has been compared
+            shared = stored(_open(shared, 2))  # the only pair of two holders has been compared
         turn += 1
         if n_new * FEW_LINKS <= n_involved:
             break
     # What pivots have not joined: each document of the smaller class meets the larger class either
     # as a whole or shingle by shingle, whichever makes fewer pairs. Both hold every possible link.
-    rows = materialize(shared.join(classes.withColumnRenamed("node", "doc_id"), "doc_id"))
+    rows = stored(shared.join(classes.withColumnRenamed("node", "doc_id"), "doc_id"))
     members = classes.groupBy("component").agg(F.count("*").alias("members"))
     own = F.struct("members", "component")
     met = rows.groupBy("shingle", "component").agg(F.count("*").alias("holders")).join(members, "component")
-    open_pairs = materialize(
+    open_pairs = stored(
         rows.join(members, "component").select("shingle", "doc_id", own.alias("own"))
         .join(met.select("shingle", "holders", own.alias("other")), "shingle").where("own < other")
         .groupBy("doc_id", F.col("other.component").alias("component"))
@@ -208,7 +210,9 @@ def _classes(docs: DataFrame, shared: DataFrame, nodes: DataFrame, percent: int,
               .join(rows.select("shingle", "component", F.col("doc_id").alias("node")), ["shingle", "component"]).select("doc_id", "node"))
     pairs = (whole.union(single).select(F.least("doc_id", "node").alias("u"), F.greatest("doc_id", "node").alias("v")).distinct()
              .join(tested, ["u", "v"], "left_anti"))
-    new = materialize(_compare(materialize(_filtered(pairs, sizes, percent)), docs, percent, width))
+    pairs = stored(_filtered(pairs, sizes, percent))
+    release_shuffles(docs.sparkSession)
+    new = stored(_compare(pairs, docs, percent, width))
     if new.isEmpty():
         return classes
     return _joined(classes, new)
@@ -224,7 +228,7 @@ def _filtered(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
 def _joined(classes: DataFrame, links: DataFrame) -> DataFrame:
     """``classes`` after the new links have joined some of them."""
     found = connected_components(links.union(classes.select(F.col("node").alias("u"), F.col("component").alias("v"))))
-    return materialize(classes.select("node", F.col("component").alias("own")).join(found, "node", "left")
+    return stored(classes.select("node", F.col("component").alias("own")).join(found, "node", "left")
                        .select("node", F.coalesce("component", "own").alias("component")))
 
 
@@ -242,11 +246,11 @@ def near_duplicate_classes(docs: DataFrame, percent: int = SIMILARITY, width: in
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select("doc_id", "text")
-    profile = materialize(docs.mapInArrow(_profile(width), "doc_id long, n long, a long, b long, spread array<tinyint>"))
+    profile = stored(docs.mapInArrow(_profile(width), "doc_id long, n long, a long, b long, spread array<tinyint>"))
     documents = profile.where("spread is not null")
     originals = documents.where("n > 0 and doc_id is not null").groupBy("a", "b").agg(
         F.min("doc_id").alias("original"), F.first("n").alias("n"), F.first("spread").alias("spread"))
-    originals = materialize(originals)
+    originals = stored(originals)
 
     common = (profile.where("spread is null").groupBy("a").agg(F.sum("n").alias("n"))
               .orderBy(F.desc("n"), "a").limit(ORDERED).toPandas())
@@ -269,7 +273,8 @@ def near_duplicate_classes(docs: DataFrame, percent: int = SIMILARITY, width: in
     shared = (shared.groupBy("one", "two", "doc_id").agg(F.min(F.struct("shingle", "n", "place")).alias("s"))
               .select("s.shingle", "doc_id", "s.n", "s.place"))
     nodes = originals.select(F.col("original").alias("doc_id"), "spread").dropDuplicates(["doc_id"])
-    shared = materialize(_open(shared.join(nodes.select("doc_id"), "doc_id", "left_semi"), 1))
+    shared = stored(_open(shared.join(nodes.select("doc_id"), "doc_id", "left_semi"), 1))
+    release_shuffles(spark)
 
     classes = _classes(docs, shared, nodes, percent, width)
     found = originals.join(classes, originals.original == classes.node, "left").select(
@@ -282,7 +287,7 @@ def near_duplicate_classes(docs: DataFrame, percent: int = SIMILARITY, width: in
 def drop_near_duplicates(docs: DataFrame, percent: int = SIMILARITY, width: int = WIDTH) -> DataFrame:
     """``docs`` with one document of each near-duplicate class, the one with the smallest id."""
     classes = near_duplicate_classes(docs, percent, width)
-    return without_ids(docs, materialize(classes.where("doc_id <> component_id").select("doc_id")))
+    return without_ids(docs, stored(classes.where("doc_id <> component_id").select("doc_id")))
 
 
 def near_duplicate_classes_table(spark: SparkSession, folder: str) -> DataFrame:
