@@ -391,6 +391,34 @@ def book_sentence_tokens(lines: DataFrame) -> DataFrame:
     return tokenize_sentences(lines.select("book_id", "line_no", "text"), "text", keep=["book_id", "line_no"])
 
 
+def book_sentence_sentiment(lines: DataFrame, word_scores: DataFrame) -> DataFrame:
+    """Summed word score of each sentence that holds at least one scored word."""
+    keys = ["line_id", "sentence_no", "book_id", "line_no", "sentence"]
+    found = tokenize_sentences(lines, "text", keep=["line_id", "book_id", "line_no"])
+    scored = lookup(tokenize_words(found, "sentence", keep=keys, pos_col=None), word_scores)
+    return scored.groupBy(*keys).agg(F.count(F.lit(1)).alias("matched"), F.sum("value").alias("score"))
+
+
+def distinctive_word_lines(lines: DataFrame, k: int = 15) -> DataFrame:
+    """The lines in which the ``k`` most distinctive words of their book occur, text unchanged."""
+    top = distinctive_words_by_book(lines, k).select("book_id", "word")
+    found = line_words(lines, ["line_id", "book_id"]).join(top, ["book_id", "word"], "left_semi")
+    counts = count_by(found, ["line_id", "word"], "occurrences")
+    return counts.join(lines, "line_id").select("line_id", "word", "book_id", "line_no", "occurrences", "text")
+
+
+def book_negation_adjusted_scores(lines: DataFrame, word_scores: DataFrame,
+                                  negators: list[str] | None = None) -> DataFrame:
+    """Score of each book as it stands, and with the scores of words right after a negator reversed."""
+    cut = lines.select("book_id", words("text").alias("_w"))
+    before = F.concat(F.array(F.lit("")), "_w")  # a line's first word follows nothing
+    pairs = cut.select("book_id", F.inline(F.arrays_zip(F.col("_w").alias("word"), before.alias("before"))))
+    negated = F.col("before").isin(*(negators or NEGATORS))
+    return lookup(pairs, word_scores).groupBy("book_id").agg(
+        F.count(F.lit(1)).alias("matched"), F.sum("value").alias("score"), F.count_if(negated).alias("negated"),
+        F.sum(F.when(negated, -F.col("value")).otherwise(F.col("value"))).alias("adjusted_score"))
+
+
 SPLIT_HEADING = "Chapter|CHAPTER [0-9IVXLC]"  # case-sensitive heading pattern for whole-text splits
 
 
@@ -437,6 +465,20 @@ def distinctive_words_by_book_job(spark, folder):
     return distinctive_words_by_book(_t(spark, folder).book_lines)
 
 
+def book_sentence_sentiment_job(spark, folder):
+    t = _t(spark, folder)
+    return book_sentence_sentiment(t.book_lines, t.word_scores)
+
+
+def distinctive_word_lines_job(spark, folder):
+    return distinctive_word_lines(_t(spark, folder).book_lines)
+
+
+def book_negation_adjusted_scores_job(spark, folder):
+    t = _t(spark, folder)
+    return book_negation_adjusted_scores(t.book_lines, t.word_scores)
+
+
 def book_word_tokens_job(spark, folder):
     t = _t(spark, folder)
     return book_word_tokens(t.book_lines, t.stop_list)

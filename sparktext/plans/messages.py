@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sparktext.operators.frequency import count_by, tf_idf
 from sparktext.operators.pairwise import pairwise_pearson
-from sparktext.operators.ranking import top_k_with_ties, value_rank
+from sparktext.operators.ranking import top_k_exact, top_k_with_ties, value_rank
 from sparktext.operators.segment import between_markers
 from sparktext.operators.sentiment import lookup
 from sparktext.operators.tokens import remove_stop_words, tokenize_ngrams, tokenize_words
@@ -41,6 +41,48 @@ def clean_message_lines(messages: DataFrame) -> DataFrame:
     return body.where(keep & ~drop).select("newsgroup", "message_id", "line_no", "text")
 
 
+def labelled_message_lines(messages: DataFrame, leave_out: DataFrame | None = None) -> DataFrame:
+    """Every line with ``reason``: why cleaning removes it, or ``kept``.
+
+    ``leave_out(message_id)`` lists messages to remove as a whole; by default
+    the two longest, by highest line number.
+    """
+    lines = messages.select(*MESSAGE_KEY, "line_no", "text").dropDuplicates([*MESSAGE_KEY, "line_no"])
+    if leave_out is None:
+        longest = messages.groupBy("message_id").agg(F.max("line_no").alias("_last"))
+        leave_out = top_k_exact(longest, [], [F.col("_last").desc(), F.col("message_id").asc()], 2)
+    listed = leave_out.select("message_id", F.lit(True).alias("_listed")).distinct()
+    text, line_no = F.col("text"), F.col("line_no")
+    marks = lines.groupBy(*MESSAGE_KEY).agg(F.min(F.when(text == "", line_no)).alias("_start"),
+                                            F.min(F.when(text.startswith("--"), line_no)).alias("_stop"))
+    reason = (F.when(F.col("_listed"), "listed")
+              .when(F.col("_start").isNull() | (line_no < F.col("_start")), "header")
+              .when(line_no >= F.col("_stop"), "signature")
+              .when(text.isNull(), "unreadable")
+              .when((text != "") & ~text.rlike(BODY_LINE), "quote")
+              .when(text.rlike(ATTRIBUTION_END) | text.rlike(ATTRIBUTION_START), "attribution")
+              .otherwise("kept"))
+    return (lines.join(marks, MESSAGE_KEY).join(listed, "message_id", "left")
+            .select(*MESSAGE_KEY, "line_no", "text", reason.alias("reason")))
+
+
+def message_cleaning_report(messages: DataFrame, leave_out: DataFrame | None = None) -> DataFrame:
+    """Lines and messages per newsgroup and reason of removal (``kept`` for the lines that stay)."""
+    return labelled_message_lines(messages, leave_out).groupBy("newsgroup", "reason").agg(
+        F.count(F.lit(1)).alias("lines"), F.countDistinct("message_id").alias("messages"))
+
+
+def newsgroup_bigrams(messages: DataFrame) -> DataFrame:
+    """Adjacent word pairs within a line of the clean bodies, stop words included."""
+    return tokenize_ngrams(clean_message_lines(messages), 2, keep=["newsgroup"], pos_col=None)
+
+
+def newsgroup_bigram_counts(messages: DataFrame, stop_list: DataFrame) -> DataFrame:
+    """Occurrences per newsgroup of each pair of adjacent words, neither a stop word."""
+    grams = remove_stop_words(newsgroup_bigrams(messages), stop_list, ["word1", "word2"])
+    return count_by(grams, ["newsgroup", "word1", "word2"])
+
+
 def message_words(clean: DataFrame, stop_list: DataFrame) -> DataFrame:
     """Words of clean lines that end in a letter a-z or an apostrophe and are not stop words."""
     toks = tokenize_words(clean, "text", keep=MESSAGE_KEY, pos_col=None).where(F.col("word").rlike("[a-z']$"))
@@ -141,6 +183,15 @@ def message_cleaning_job(spark, folder):
     return clean_message_lines(_t(spark, folder).group_messages)
 
 
+def message_cleaning_report_job(spark, folder):
+    return message_cleaning_report(_t(spark, folder).group_messages)
+
+
+def newsgroup_bigram_counts_job(spark, folder):
+    t = _t(spark, folder)
+    return newsgroup_bigram_counts(t.group_messages, t.stop_list)
+
+
 def newsgroup_message_counts_job(spark, folder):
     return newsgroup_message_counts(_t(spark, folder).group_messages)
 
@@ -196,6 +247,20 @@ def write_message_cleaning(spark, folder, out_path):
     return write_table(message_cleaning_job(spark, folder), out_path, ["newsgroup"])
 
 
+def write_newsgroup_bigrams(spark, folder, out_path):
+    """Store the counts of all bigrams per newsgroup, stop words included, for work on negation."""
+    from sparktext.sources.tables import write_table
+    counts = count_by(newsgroup_bigrams(_t(spark, folder).group_messages), ["newsgroup", "word1", "word2"])
+    return write_table(counts, out_path, ["newsgroup"])
+
+
+def write_kept_message_lines(spark, folder, out_path, leave_out=None):
+    """Store the clean body lines without the messages to leave out."""
+    from sparktext.sources.tables import write_table
+    lines = labelled_message_lines(_t(spark, folder).group_messages, leave_out).where("reason = 'kept'").drop("reason")
+    return write_table(lines, out_path, ["newsgroup"])
+
+
 def write_newsgroup_correlation_edges(spark, folder, out_path, threshold: float = 0.4):
     """Store newsgroup pairs whose correlation exceeds ``threshold``."""
     from sparktext.sources.tables import write_table

@@ -65,6 +65,13 @@ COMPANY_ARTICLES = T.StructType([
     T.StructField("articles", T.ArrayType(ARTICLE)),
 ])
 
+POST_EXPORTS = T.StructType([
+    T.StructField("export_id", T.LongType()),
+    T.StructField("person", T.StringType()),
+    T.StructField("exported_at", T.TimestampType()),
+    T.StructField("content", T.StringType()),
+])
+
 WORD_SCORES = T.StructType([
     T.StructField("word", T.StringType()),
     T.StructField("value", T.IntegerType()),
@@ -88,6 +95,7 @@ SCHEMAS = {
     "catalogue_records": CATALOGUE_RECORDS,
     "news_term_counts": NEWS_TERM_COUNTS,
     "company_articles": COMPANY_ARTICLES,
+    "post_exports": POST_EXPORTS,
     "word_scores": WORD_SCORES,
     "sentiment_words": SENTIMENT_WORDS,
     "stop_list": STOP_LIST,
