@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from sparktext.plans import books, messages, posts
+from sparktext.plans import books, messages, posts, topics
 
 
 def rows(df, *cols):
@@ -61,3 +61,10 @@ def test_removed_message_lines(spark):
     assert rows(kept, "line_no") == rows(messages.clean_message_lines(feed), "line_no")
     stops = spark.createDataFrame([("red", "core")], "word string, lexicon string")
     assert rows(messages.newsgroup_bigram_counts(feed, stops), "word1", "word2", "n") == [("apples", "fall", 2)]
+
+
+def test_chapter_texts(spark):
+    lines = lines_of(spark, "Title page", "CHAPTER one", "don't the Whale's whale", None, "chapter two", "the")
+    stops = spark.createDataFrame([("the", "core"), ("chapter", "core")], "word string, lexicon string")
+    got = topics.book_chapter_texts(lines, stops)
+    assert rows(got, "chapter", "text") == [(1, "one dont whales whale"), (2, "two")]
