@@ -10,8 +10,8 @@ on their whole shingle sets.
 
 A group of thousands of near copies would still have millions of similar
 pairs. The class of a document needs only enough of them to connect the
-group, so the documents that share a shingle are first compared with one
-pivot per shingle. When pivots bring no new links, every pair that passes
+group, so the documents that share a shingle are first compared with a few
+pivots per shingle. When pivots bring no new links, every pair that passes
 the filters and still lies in two classes is compared. Pairs inside one
 class cannot change the result; no other pair is left out.
 """
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sparktext.llm.components import connected_components
+from sparktext.llm.components import component_stars
 from sparktext.llm.rows import with_ids, without_ids
 from sparktext.llm.shingles import WIDTH, distinct_sorted, group_shingles, sequence_hashes, word_groups
 from sparktext.llm.stored import release_shuffles, stored
@@ -39,6 +39,7 @@ FULL = 127  # largest count of a hash class
 COUNTED = 1 << 22  # shingles counted together when looking for frequent ones
 FREQUENT = 8  # copies among those that make a shingle frequent
 ORDERED = 1 << 19  # most frequent shingles that get a place in the order; the rest counts as rare
+PIVOTS = 4  # compared per shingle and turn, after a first turn with one
 FEW_LINKS = 500  # pivots stop when a turn links less than one in so many documents
 HASH_BITS = 58  # of an order value; the bits above hold the frequency
 
@@ -152,8 +153,7 @@ def _open(shared: DataFrame, holders: int) -> DataFrame:
 def _compare(pairs: DataFrame, docs: DataFrame, percent: int, width: int) -> DataFrame:
     """The linked ones among the stored ``pairs(u, v)``, decided on the whole texts."""
     def texts(side: str) -> DataFrame:
-        ids = pairs.select(F.col(side).alias("doc_id")).distinct()
-        return with_ids(docs, ids).select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
+        return with_ids(docs, pairs.select(F.col(side).alias("doc_id"))).select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
     return pairs.join(texts("u"), "u").join(texts("v"), "v").mapInArrow(_verify(width, percent), "u long, v long")
 
 
@@ -168,12 +168,15 @@ def _classes(docs: DataFrame, shared: DataFrame, nodes: DataFrame, percent: int,
     tested = None
     turn = 0
     while True:
-        rows = shared.join(classes.withColumnRenamed("node", "doc_id"), "doc_id")
+        rows = (shared.join(classes.withColumnRenamed("node", "doc_id"), "doc_id") if turn
+                else shared.withColumn("component", F.col("doc_id")))
+        holder = F.struct("doc_id", "n", "place", "component")
+        salts = range(turn * PIVOTS, (turn + 1) * PIVOTS if turn else 1)
         pivots = rows.groupBy("shingle").agg(
-            F.max_by(F.struct("doc_id", "n", "place", "component"), F.xxhash64("doc_id", F.lit(turn))).alias("pivot"),
+            F.array(*(F.max_by(holder, F.xxhash64("doc_id", F.lit(salt))) for salt in salts)).alias("pivots"),
             F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         after = F.least(F.col("n") - F.col("place"), F.col("pivot.n") - F.col("pivot.place")) + F.least("place", "pivot.place")
-        pairs = (rows.join(pivots, "shingle")
+        pairs = (rows.join(pivots, "shingle").withColumn("pivot", F.explode("pivots"))
                  .where((F.col("component") != F.col("pivot.component"))
                         & ((100 + percent) * after >= percent * (F.col("n") + F.col("pivot.n"))))
                  .select(F.greatest("doc_id", "pivot.doc_id").alias("v"), F.least("doc_id", "pivot.doc_id").alias("u")).distinct())
@@ -227,9 +230,9 @@ def _filtered(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
 
 def _joined(classes: DataFrame, links: DataFrame) -> DataFrame:
     """``classes`` after the new links have joined some of them."""
-    found = connected_components(links.union(classes.select(F.col("node").alias("u"), F.col("component").alias("v"))))
-    return stored(classes.select("node", F.col("component").alias("own")).join(found, "node", "left")
-                       .select("node", F.coalesce("component", "own").alias("component")))
+    found = component_stars(links.union(classes.select(F.col("node").alias("u"), F.col("component").alias("v"))))
+    return stored(classes.select("node").join(found, classes.node == found.u, "left")
+                  .select("node", F.coalesce("v", "node").alias("component")))
 
 
 def near_duplicate_classes(docs: DataFrame, percent: int = SIMILARITY, width: int = WIDTH) -> DataFrame:
