@@ -10,8 +10,8 @@ on their whole shingle sets.
 
 A group of thousands of near copies would still have millions of similar
 pairs. The class of a document needs only enough of them to connect the
-group, so the documents that share a shingle are first compared with a few
-pivots per shingle. When pivots bring no new links, every pair that passes
+group, so the documents that share a shingle are first compared with one
+pivot per shingle, then with a few others. After that, every pair that passes
 the filters and still lies in two classes is compared. Pairs inside one
 class cannot change the result; no other pair is left out.
 """
@@ -35,12 +35,11 @@ from sparktext.sources.tables import table_path
 
 SIMILARITY = 75  # percent of the union that two shingle sets must share
 CLASSES = 256  # hash classes of the suffix filter
-FULL = 127  # largest count of a hash class
+FULL = 255  # stands for this many shingles of a hash class or more
 COUNTED = 1 << 22  # shingles counted together when looking for frequent ones
 FREQUENT = 8  # copies among those that make a shingle frequent
 ORDERED = 1 << 19  # most frequent shingles that get a place in the order; the rest counts as rare
-PIVOTS = 4  # compared per shingle and turn, after a first turn with one
-FEW_LINKS = 500  # pivots stop when a turn links less than one in so many documents
+PIVOTS = (1, 8)  # compared per shingle in each turn: one joins most near copies, the others most of the rest
 HASH_BITS = 58  # of an order value; the bits above hold the frequency
 
 
@@ -61,7 +60,7 @@ def _profile(width: int):
         k = int(often.sum())
         return pa.RecordBatch.from_arrays([
             pa.nulls(k, pa.int64()), pa.array(n[often].astype(np.int64)), pa.array(values[often].view(np.int64)),
-            pa.nulls(k, pa.int64()), pa.nulls(k, pa.list_(pa.int8()))], names=names)
+            pa.nulls(k, pa.int64()), pa.nulls(k, pa.binary())], names=names)
 
     names = ["doc_id", "n", "a", "b", "spread"]
 
@@ -72,13 +71,11 @@ def _profile(width: int):
                 a, b = sequence_hashes(words, counts)
                 texts = np.repeat(np.arange(len(counts)), sizes)
                 spread = np.bincount(texts * CLASSES + (values % np.uint64(CLASSES)).astype(np.int64), minlength=len(counts) * CLASSES)
-                spread = spread.reshape(-1, CLASSES)
-                spread[spread.max(axis=1) > FULL] = -1  # too large to count, see _may_link
+                spread = np.minimum(spread, FULL).astype(np.uint8)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id")[row:row + len(counts)].cast(pa.int64()), pa.array(sizes.astype(np.int64)),
                     pa.array(a.view(np.int64)), pa.array(b.view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(np.arange(0, spread.size + 1, CLASSES, dtype=np.int32)),
-                                             pa.array(spread.reshape(-1).astype(np.int8)))], names=names)
+                    pa.array([spread[k:k + CLASSES].tobytes() for k in range(0, len(spread), CLASSES)], pa.binary())], names=names)
                 held.append(values)
                 size += len(values)
                 if size >= COUNTED:
@@ -136,12 +133,27 @@ def _each_set(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
         yield from np.split(values, np.cumsum(sizes)[:-1])
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
-    """Length and suffix filter between two rows with ``n`` and ``spread``."""
-    shared = F.aggregate(F.zip_with(f"{a}.spread", f"{b}.spread", lambda x, y: F.least(x, y).cast("int")), F.lit(0), lambda s, x: s + x)
-    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    full = (F.get(f"{a}.spread", F.lit(0)) < 0) | (F.get(f"{b}.spread", F.lit(0)) < 0)  # no counts: the pair is compared
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (full | ((100 + percent) * shared >= percent * (n + m)))
+def _suffix_filter(percent: int):
+    """Keep the pairs whose hash classes leave room for enough common shingles."""
+    def spread(column: pa.Array) -> np.ndarray:
+        return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, CLASSES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            common = np.minimum(spread(batch.column("spread_u")), spread(batch.column("spread_v")))
+            total = batch.column("n_u").to_numpy() + batch.column("n_v").to_numpy()
+            keep = ((100 + percent) * common.sum(axis=1, dtype=np.int64) >= percent * total) | (common == FULL).any(axis=1)
+            yield batch.select(["u", "v"]).filter(pa.array(keep))
+    return run
+
+
+def _sized(sizes: DataFrame, side: str) -> DataFrame:
+    return sizes.select(F.col("doc_id").alias(side), F.col("n").cast("long").alias(f"n_{side}"), F.col("spread").alias(f"spread_{side}"))
+
+
+def _similar_size(percent: int) -> Column:
+    """Length filter between the two documents of a pair."""
+    return 100 * F.least("n_u", "n_v") >= percent * F.greatest("n_u", "n_v")
 
 
 def _open(shared: DataFrame, holders: int) -> DataFrame:
@@ -159,41 +171,28 @@ def _compare(pairs: DataFrame, docs: DataFrame, percent: int, width: int) -> Dat
 
 def _classes(docs: DataFrame, shared: DataFrame, nodes: DataFrame, percent: int, width: int) -> DataFrame:
     """Components of the documents that share a shingle of their prefixes: ``(node, component)``."""
-    involved = stored(shared.select("doc_id").distinct())
-    n_involved = involved.count()
-    nodes = nodes.join(involved, "doc_id", "left_semi")
-    sizes = shared.groupBy("doc_id").agg(F.first("n").alias("n")).join(nodes, "doc_id")
-    sizes = stored(sizes)
+    sizes = stored(shared.groupBy("doc_id").agg(F.first("n").alias("n")).join(nodes, "doc_id"))
     classes = sizes.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
     tested = None
-    turn = 0
-    while True:
-        rows = (shared.join(classes.withColumnRenamed("node", "doc_id"), "doc_id") if turn
-                else shared.withColumn("component", F.col("doc_id")))
-        holder = F.struct("doc_id", "n", "place", "component")
-        salts = range(turn * PIVOTS, (turn + 1) * PIVOTS if turn else 1)
-        pivots = rows.groupBy("shingle").agg(
-            F.array(*(F.max_by(holder, F.xxhash64("doc_id", F.lit(salt))) for salt in salts)).alias("pivots"),
+    holder = F.struct("doc_id", "n", "place", "component")
+    for pivots in PIVOTS:
+        rows = shared.join(classes.withColumnRenamed("node", "doc_id"), "doc_id")
+        chosen = rows.groupBy("shingle").agg(
+            F.array(*(F.max_by(holder, F.xxhash64("doc_id", F.lit(salt))) for salt in range(pivots))).alias("pivots"),
             F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         after = F.least(F.col("n") - F.col("place"), F.col("pivot.n") - F.col("pivot.place")) + F.least("place", "pivot.place")
-        pairs = (rows.join(pivots, "shingle").withColumn("pivot", F.explode("pivots"))
+        pairs = (rows.join(chosen, "shingle").withColumn("pivot", F.explode(F.array_distinct("pivots")))
                  .where((F.col("component") != F.col("pivot.component"))
                         & ((100 + percent) * after >= percent * (F.col("n") + F.col("pivot.n"))))
                  .select(F.greatest("doc_id", "pivot.doc_id").alias("v"), F.least("doc_id", "pivot.doc_id").alias("u")).distinct())
         if tested is not None:
             pairs = pairs.join(tested, ["u", "v"], "left_anti")
         pairs = stored(_filtered(pairs, sizes, percent))
-        new = stored(_compare(pairs, docs, percent, width))
+        classes = _joined(classes, _compare(pairs, docs, percent, width))
         release_shuffles(docs.sparkSession)
-        tested = pairs if tested is None else tested.union(pairs)
-        n_new = new.count()
-        if n_new:
-            classes = _joined(classes, new)
-        if turn == 0:
+        if tested is None:
             shared = stored(_open(shared, 2))  # the only pair of two holders has been compared
-        turn += 1
-        if n_new * FEW_LINKS <= n_involved:
-            break
+        tested = pairs if tested is None else tested.union(pairs)
     # What pivots have not joined: each document of the smaller class meets the larger class either
     # as a whole or shingle by shingle, whichever makes fewer pairs. Both hold every possible link.
     rows = stored(shared.join(classes.withColumnRenamed("node", "doc_id"), "doc_id"))
@@ -205,27 +204,23 @@ def _classes(docs: DataFrame, shared: DataFrame, nodes: DataFrame, percent: int,
         .join(met.select("shingle", "holders", own.alias("other")), "shingle").where("own < other")
         .groupBy("doc_id", F.col("other.component").alias("component"))
         .agg(F.sum("holders").alias("by_shingle"), F.first("other.members").alias("members")))
-    left, right = sizes.alias("x"), sizes.join(classes, F.col("doc_id") == F.col("node")).alias("y")
-    whole = (open_pairs.where("members <= by_shingle").select("doc_id", "component").join(left, "doc_id").alias("x")
-             .join(right, (F.col("x.component") == F.col("y.component")) & _may_link("x", "y", percent)).select("x.doc_id", "y.node"))
-    single = (open_pairs.where("members > by_shingle").select("doc_id", "component")
-              .join(rows.select("doc_id", "shingle"), "doc_id")
-              .join(rows.select("shingle", "component", F.col("doc_id").alias("node")), ["shingle", "component"]).select("doc_id", "node"))
-    pairs = (whole.union(single).select(F.least("doc_id", "node").alias("u"), F.greatest("doc_id", "node").alias("v")).distinct()
-             .join(tested, ["u", "v"], "left_anti"))
-    pairs = stored(_filtered(pairs, sizes, percent))
+    whole = (open_pairs.where("members <= by_shingle").select(F.col("doc_id").alias("u"), "component").join(_sized(sizes, "u"), "u")
+             .join(_sized(sizes, "v").join(classes.withColumnRenamed("node", "v"), "v"), "component")
+             .where(_similar_size(percent)).drop("component").mapInArrow(_suffix_filter(percent), "u long, v long"))
+    single = (open_pairs.where("members > by_shingle").select(F.col("doc_id").alias("u"), "component")
+              .join(rows.select(F.col("doc_id").alias("u"), "shingle"), "u")
+              .join(rows.select("shingle", "component", F.col("doc_id").alias("v")), ["shingle", "component"]).select("u", "v"))
+    ordered = [F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")]
+    pairs = whole.select(*ordered).union(_filtered(single.select(*ordered).distinct(), sizes, percent)).distinct()
+    pairs = stored(pairs.join(tested, ["u", "v"], "left_anti"))
     release_shuffles(docs.sparkSession)
-    new = stored(_compare(pairs, docs, percent, width))
-    if new.isEmpty():
-        return classes
-    return _joined(classes, new)
+    return _joined(classes, _compare(pairs, docs, percent, width))
 
 
 def _filtered(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """Pairs that pass the length and suffix filters."""
-    left, right = sizes.alias("x"), sizes.alias("y")
-    return (pairs.join(left, F.col("u") == F.col("x.doc_id"))
-            .join(right, (F.col("v") == F.col("y.doc_id")) & _may_link("x", "y", percent)).select("u", "v"))
+    return (pairs.join(_sized(sizes, "u"), "u").join(_sized(sizes, "v"), "v").where(_similar_size(percent))
+            .mapInArrow(_suffix_filter(percent), "u long, v long"))
 
 
 def _joined(classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -249,7 +244,7 @@ def near_duplicate_classes(docs: DataFrame, percent: int = SIMILARITY, width: in
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select("doc_id", "text")
-    profile = stored(docs.mapInArrow(_profile(width), "doc_id long, n long, a long, b long, spread array<tinyint>"))
+    profile = stored(docs.mapInArrow(_profile(width), "doc_id long, n long, a long, b long, spread binary"))
     documents = profile.where("spread is not null")
     originals = documents.where("n > 0 and doc_id is not null").groupBy("a", "b").agg(
         F.min("doc_id").alias("original"), F.first("n").alias("n"), F.first("spread").alias("spread"))
