@@ -1,8 +1,8 @@
 """A training corpus from raw documents, in five stored stages.
 
 Each stage takes the documents that the one before it kept. All but the last
-return documents with their own columns; the last returns the pieces of the
-packed training sequences.
+return documents with their own columns; the last returns the packed training
+sequences with their token ids.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from sparktext.llm.contamination import drop_contaminated
 from sparktext.llm.exact_duplicates import drop_exact_duplicates
 from sparktext.llm.language_id import keep_identified
 from sparktext.llm.near_duplicates import drop_near_duplicates
-from sparktext.llm.packing import packed_pieces
+from sparktext.llm.packing import cut_pieces, number_sequences
 from sparktext.session import scratch_path
 from sparktext.sources.tables import table_path
 
@@ -39,8 +39,8 @@ def drop_test_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pieces of the documents in training sequences."""
-    return packed_pieces(docs)
+    """Training sequences with their token ids and their places in the documents."""
+    return number_sequences(cut_pieces(docs))
 
 
 STAGES = [

@@ -239,9 +239,17 @@ def test_empty_tables_and_odd_rows(spark, apply):
 
 
 def test_pipeline_stages(spark, small_dir):
+    from tokenizers import Tokenizer
+
     import corpus_pipeline
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs, before = stage(spark, docs, small_dir), docs
         assert docs.columns == before.columns and 0 < docs.count() <= before.count()
-    assert corpus_pipeline.run(spark, small_dir).select("doc_id").distinct().count() == docs.count()
+    sequences = corpus_pipeline.run(spark, small_dir).orderBy("doc_id", "start").collect()
+    ids = {r.doc_id: b"" for r in sequences}
+    for r in sequences:
+        ids[r.doc_id] += bytes(r.ids)
+    own = Tokenizer.from_file(default_tokenizer())
+    assert {i: own.decode(np.frombuffer(x, "<u4")[:-1].tolist(), skip_special_tokens=False) for i, x in ids.items()} == {
+        r.doc_id: r.text for r in docs.collect()}
