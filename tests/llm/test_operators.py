@@ -253,3 +253,12 @@ def test_pipeline_stages(spark, small_dir):
     own = Tokenizer.from_file(default_tokenizer())
     assert {i: own.decode(np.frombuffer(x, "<u4")[:-1].tolist(), skip_special_tokens=False) for i, x in ids.items()} == {
         r.doc_id: r.text for r in docs.collect()}
+
+
+def test_blocks_whose_lines_occurred_elsewhere(spark):
+    texts = ["a short line\nyes", "no\nanother short one", "a short line\nanother short one\nmine", "a short line\nanother short one\nours"]
+    texts += ["the first long line of this text\nthe second long line of this text", "the second long line of this text\nthe first long line of this text",
+              "the second long line of this text\nwords\nthe first long line of this text\nend"]
+    got = {r.doc_id: r.text for r in repeated_lines.without_repeated_lines(docs_of(spark, texts)).collect()}
+    assert got[2] == texts[2] and got[3] == "ours"
+    assert got[6] == "words\nend"  # one line is in order with the fifth text, the other with the sixth
