@@ -262,7 +262,10 @@ def near_duplicate_classes(docs: DataFrame, percent: int = SIMILARITY, width: in
     frequent = F.shiftright("shingle", HASH_BITS) > 0
     salt = F.when(frequent, F.pmod(F.xxhash64("doc_id"), F.lit(1024))).otherwise(0)
     held = Window.partitionBy("shingle", "salt")
-    shared = (prefixes.withColumn("salt", salt).withColumn("holders", F.count("*").over(held))
+    # Rows that repeat an id would cancel each other in the hash of the holders, so one of them counts.
+    again = F.lag("doc_id").over(held.orderBy("doc_id", "n", "place")).eqNullSafe(F.col("doc_id"))
+    shared = (prefixes.withColumn("salt", salt).withColumn("again", again).where("not again")
+              .withColumn("holders", F.count("*").over(held))
               .withColumn("one", F.when(frequent, F.col("shingle")).otherwise(F.bit_xor(F.xxhash64("doc_id")).over(held)))
               .withColumn("two", F.when(frequent, F.lit(0)).otherwise(F.bit_xor(F.xxhash64(F.lit(1), "doc_id")).over(held)))
               .where(frequent | (F.col("holders") > 1)))

@@ -262,3 +262,17 @@ def test_blocks_whose_lines_occurred_elsewhere(spark):
     got = {r.doc_id: r.text for r in repeated_lines.without_repeated_lines(docs_of(spark, texts)).collect()}
     assert got[2] == texts[2] and got[3] == "ours"
     assert got[6] == "words\nend"  # one line is in order with the fifth text, the other with the sixth
+
+
+def test_near_duplicates_of_a_table_with_every_row_twice(spark):
+    r, texts = random.Random(8), []
+    for k in range(150):
+        base = prose(1000 + k, 60).split()
+        copy = list(base)
+        copy[r.randrange(len(copy))] = "changed"
+        texts += [" ".join(base), " ".join(copy)]
+    docs = docs_of(spark, texts)
+    sets = [shingles(t) for t in texts]
+    want = {i: i - 1 if i % 2 and 100 * len(sets[i] & sets[i - 1]) >= 75 * len(sets[i] | sets[i - 1]) else i for i in range(len(texts))}
+    got = near_duplicates.near_duplicate_classes(docs.union(docs)).collect()
+    assert len(got) == 2 * len(texts) and {x.doc_id: x.component_id for x in got} == want
