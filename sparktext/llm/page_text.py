@@ -4,8 +4,11 @@ Each block of text has a path of block-level tags from the root. Blocks on
 the same path play the same part in the page, so the text length and the
 punctuation are summed per path and divided by its number of blocks. The two
 ratios are fused into one score per path, smoothed along the page, and paths
-with a high score are content. The page's article is the element that holds
-almost all content; headings, lists and short blocks inside it belong to it.
+with a high score are content. The page's article is the innermost element
+that holds all content; headings, lists and short blocks inside it belong to
+it. An ``article`` element is never cut. Where only the page's body holds all
+content, the article is the element with almost all of it, and content
+outside stays too.
 Elements whose tag, role or class says that they are something else (menus,
 headers, footers, sidebars, notices, adverts, forms, comments) never count.
 """
@@ -141,8 +144,18 @@ def main_text(page: str | None) -> str:
             total += len(text)
             for e in elements[:-1]:  # what holds the block, not the block's own element
                 weight[e] += len(text)
-    article = max((e for e, w in weight.items() if w >= 0.9 * total), default=None)  # inner elements have higher numbers
-    return " ".join(text for elements, path, text in blocks if article is None or article in elements)
+
+    def innermost(least: float) -> tuple[int | None, dict[int, str]]:
+        """The inner element with so much content, and the tags on the way to it."""
+        found = max((e for e, w in weight.items() if w >= least), default=None)  # inner elements have higher numbers
+        return found, next((dict(zip(elements, path.split(">"))) for elements, path, _ in blocks if found in elements), {})
+
+    article, tags = innermost(total)
+    if tags.get(article) in (None, "html", "body"):
+        article, tags = innermost(0.9 * total)
+    if tags.get(article) != "article":
+        article = max((e for e, tag in tags.items() if tag == "article" and e < article), default=article)
+    return " ".join(text for elements, path, text in blocks if article is None or article in elements or path in paths)
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

@@ -276,3 +276,11 @@ def test_near_duplicates_of_a_table_with_every_row_twice(spark):
     want = {i: i - 1 if i % 2 and 100 * len(sets[i] & sets[i - 1]) >= 75 * len(sets[i] | sets[i - 1]) else i for i in range(len(texts))}
     got = near_duplicates.near_duplicate_classes(docs.union(docs)).collect()
     assert len(got) == 2 * len(texts) and {x.doc_id: x.component_id for x in got} == want
+
+
+@pytest.mark.parametrize("start, end", [("<article>", "</article>"), ("<div>", "</div>")])
+def test_page_text_beside_a_long_section(start, end):
+    long = " ".join(f"<p>{prose(k, 60)}, and so on.</p>" for k in range(5))
+    closing = prose(9, 25) + ", at last."
+    page = f"<body><nav><p>Menu</p></nav>{start}<h1>A title</h1><div>{long}</div><p>{closing}</p>{end}</body>"
+    assert page_text.main_text(page) == " ".join(["A title", *(f"{prose(k, 60)}, and so on." for k in range(5)), closing])
