@@ -1,8 +1,9 @@
 """Fast byte-level BPE encoding with the vocabulary of a ``tokenizers`` JSON file.
 
-The ids are those of the ``tokenizers`` library for the same file without
-special tokens; the merging runs in ``tiktoken``, which is about four times
-as fast. Strings of special tokens inside a text are ordinary text.
+The ids are those of the ``tokenizers`` library for the same file; the
+merging runs in ``tiktoken``, which is about four times as fast. No special
+token is put around a text, but where a text holds the string of one, that
+string is one token.
 """
 
 from __future__ import annotations
@@ -41,16 +42,21 @@ class Encoder:
         import tiktoken
 
         spec = json.loads(content)
-        special = {t["content"] for t in spec.get("added_tokens", [])}
+        special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         byte = _printable_bytes()
         ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-        self._encode = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.widths = np.zeros(max(ranks.values()) + 1, np.int64)  # bytes of each token
-        for token, i in ranks.items():
+        self._special = list(special)
+        self._encoding = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        widths = ranks | {token.encode(): i for token, i in special.items()}
+        self.widths = np.zeros(max(widths.values()) + 1, np.int64)  # bytes of each token
+        for token, i in widths.items():
             self.widths[i] = len(token)
 
     def encode(self, text: str | None) -> np.ndarray:
-        return np.array(self._encode(text) if text else [], np.uint32)
+        text = text or ""
+        if any(s in text for s in self._special):
+            return np.array(self._encoding.encode(text, allowed_special="all"), np.uint32)
+        return np.array(self._encoding.encode_ordinary(text), np.uint32)  # the same without a search for special tokens
 
 
 @functools.lru_cache(maxsize=2)

@@ -125,8 +125,7 @@ def test_language_on_held_out_texts(spark):
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
     own = Tokenizer.from_file(default_tokenizer())
-    own.encode_special_tokens = True
-    texts = [*ODD, prose(2, 3000), "it's  'll\n\n x"]
+    texts = [*ODD, prose(2, 3000), "it's  'll\n\n x", "one  <|endoftext|> two<|endoftext|>"]
     pieces = packing.cut_pieces(docs_of(spark, texts)).collect()
     for i, text in enumerate(texts):
         mine = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start)
@@ -141,7 +140,7 @@ def test_packing_round_trip(spark):
 def test_token_counts_match_offsets(spark, rule):
     from tokenizers import Tokenizer
     own = Tokenizer.from_file(default_tokenizer())
-    texts = ["First line\nsecond, line\n\n\nlast", "naïve café\r\n x", "", None, "\n"]
+    texts = ["First line\nsecond, line\n\n\nlast", "end <|endoftext|>\n<|endoftext|>next", "naïve café\r\n x", "", None, "\n"]
     rows = token_counts.section_token_counts(docs_of(spark, texts), rule=rule).collect()
     for i, text in enumerate(texts):
         places = [a if rule == "first" else b - 1 for a, b in own.encode(text or "", add_special_tokens=False).offsets]
