@@ -16,11 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktext.llm.digest_index import NO_ID, DigestIndex
-from sparktext.llm.rows import without_ids
+from sparktext.llm.rows import with_ids, without_ids
 from sparktext.session import materialize, ship_package
 from sparktext.sources.tables import table_path
 
@@ -28,10 +28,13 @@ SHARD_ROWS = 2_000_000  # documents per index shard
 _CHANGES = "digest binary, first long, n long"
 
 
+def text_digest() -> Column:
+    return F.unhex(F.sha2(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "), 256))
+
+
 def text_digests(docs: DataFrame) -> DataFrame:
     """``(doc_id, digest)`` per row: SHA-256 of the white-space-normalised text, null as empty."""
-    text = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
-    return docs.select("doc_id", F.unhex(F.sha2(text, 256)).alias("digest"))
+    return docs.select("doc_id", text_digest().alias("digest"))
 
 
 def _keys(column: pa.Array) -> np.ndarray:
@@ -113,8 +116,22 @@ def exact_duplicates(docs: DataFrame, withdrawn: DataFrame | None = None) -> Dat
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of equal texts, the one with the smallest id."""
-    return without_ids(docs, materialize(exact_duplicates(docs).where("not kept").select("doc_id")))
+    """``docs`` with one row of each group of equal texts, one with the smallest id.
+
+    Where an id occurs more than once, or is null, its rows are told apart by their texts.
+    """
+    found = materialize(exact_duplicates(docs).select("doc_id", "kept", F.unhex("text_sha256").alias("digest")))
+    ids = found.groupBy("doc_id").agg(F.count("*").alias("rows"), F.count_if("kept").alias("kept"))
+    ids = materialize(ids.where("doc_id is null or rows > 1 or kept = 0"))
+    clear = without_ids(docs.where("doc_id is not null"), ids.select("doc_id"))
+    unclear = ids.where("kept > 0").select("doc_id")
+    if unclear.isEmpty():
+        return clear
+    kept = found.where("kept").join(unclear.select(F.col("doc_id").alias("_id")), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    kept = kept.select(F.col("doc_id").alias("_id"), F.col("digest").alias("_kept")).distinct()
+    rows = with_ids(docs, unclear).union(docs.where("doc_id is null")).withColumn("_digest", text_digest())
+    rows = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_kept")), "left_semi")
+    return clear.union(rows.dropDuplicates(["_digest"]).drop("_digest"))
 
 
 def exact_duplicates_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -283,3 +283,9 @@ def test_page_text_beside_a_long_section(start, end):
     closing = prose(9, 25) + ", at last."
     page = f"<body><nav><p>Menu</p></nav>{start}<h1>A title</h1><div>{long}</div><p>{closing}</p>{end}</body>"
     assert page_text.main_text(page) == " ".join(["A title", *(f"{prose(k, 60)}, and so on." for k in range(5)), closing])
+
+
+def test_exact_duplicates_with_repeated_ids(spark):
+    rows = [(1, "x"), (2, "x"), (2, "only here"), (3, "twice"), (3, "twice"), (None, "x"), (None, "no id"), (None, "no  id"), (4, "plain")]
+    left = exact_duplicates.drop_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, " ".join(r.text.split())) for r in left) == [(0, "no id"), (1, "x"), (2, "only here"), (3, "twice"), (4, "plain")]
