@@ -35,6 +35,9 @@ RIDGE = 1e-2
 UNKNOWN = "und"
 SLICE = 1 << 20  # characters read at a time
 ROWS = 128  # texts in one matrix product
+FOLDS = 3  # parts of the labelled texts, each scored by a model of the others
+ENOUGH = 30  # texts of about one size that show which scores are usual
+MARGIN = 0.8  # of the lowest usual score
 
 
 def _letters() -> np.ndarray:
@@ -97,6 +100,31 @@ class KernelModel:
         return self.languages[best], np.clip(scores[np.arange(len(best)), best], 0, 1).astype(np.float64)
 
 
+def _size_class(texts: np.ndarray) -> np.ndarray:
+    """Texts of one class differ at most by two in their number of n-grams."""
+    return np.log2(np.maximum(texts.sum(axis=1, dtype=np.int64), 1)).astype(int)
+
+
+def least_scores(texts: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Per size class the score under which a text is in none of the languages.
+
+    The model is fitted to 1 for a text's language and 0 for others, so half
+    of that separates them. Short texts score lower; for them it is a little
+    less than the lowest score of labelled texts that the model has not seen.
+    A size without enough such texts takes the value of the next smaller one,
+    and texts too short for any get 0. With one language nothing can be told apart.
+    """
+    sizes, scores, fold = _size_class(texts), np.ones(len(texts)), np.arange(len(texts)) % FOLDS
+    if len(texts) >= ENOUGH:
+        for k in range(FOLDS):
+            scores[fold == k] = KernelModel(texts[fold != k], labels[fold != k]).predict(texts[fold == k])[1]
+    least = np.zeros(COLUMNS.bit_length())
+    for k in range(len(least)):
+        if (sizes == k).sum() >= ENOUGH:
+            least[k] = min(0.5, MARGIN * scores[sizes == k].min())
+    return np.maximum.accumulate(least)
+
+
 def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = np.zeros((batch.num_rows, COLUMNS), np.uint8)
@@ -126,7 +154,9 @@ def train(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> KernelModel
     rows = rows.sort_values(["lang", "bits"], ignore_index=True)
     rows = rows.sample(frac=1, random_state=7)  # landmarks are then a fair draw
     bits = np.unpackbits(np.frombuffer(b"".join(rows["bits"]), np.uint8).reshape(len(rows), -1), axis=1)
-    return KernelModel(bits, rows["lang"].to_numpy(dtype=str))
+    model = KernelModel(bits, rows["lang"].to_numpy(dtype=str))
+    model.least = least_scores(bits, rows["lang"].to_numpy(dtype=str))
+    return model
 
 
 def _has_letters() -> Column:
@@ -136,7 +166,7 @@ def _has_letters() -> Column:
 def _score(model: Broadcast):
     def run(parts: Iterator[pd.DataFrame | tuple]) -> Iterator[pd.DataFrame]:
         for text, letters in parts:
-            lang, score = np.full(len(text), UNKNOWN, object), np.zeros(len(text))
+            lang, score, least = np.full(len(text), UNKNOWN, object), np.zeros(len(text)), np.ones(len(text))
             known = np.flatnonzero(letters.to_numpy(bool)) if model.value is not None else []
             for at in range(0, len(known), ROWS):
                 rows = known[at:at + ROWS]
@@ -144,10 +174,22 @@ def _score(model: Broadcast):
                 for row, i in zip(seen, rows):
                     presence(text.iat[i], row)
                 lang[rows], score[rows] = model.value.predict(seen)
-            yield pd.DataFrame({"lang": lang, "score": score})
+                least[rows] = model.value.least[_size_class(seen)]
+            yield pd.DataFrame({"lang": lang, "score": score, "least": least})
     return run
 
 
+def _found(spark: SparkSession, model: KernelModel | None) -> Column:
+    """Language of ``text``, its score, and the least score of a text of that size in a learned language."""
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.pandas_udf("lang string, score double, least double")
+    def predict(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        yield from _score(shared)(parts)
+    return predict(F.col("text"), _has_letters())
+
+
 def with_language(docs: DataFrame, model: KernelModel | None) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to ``docs``, judged from the whole ``text`` alone.
 
@@ -155,15 +197,8 @@ def with_language(docs: DataFrame, model: KernelModel | None) -> DataFrame:
     every text when there is no model. All rows and other columns stay, also
     repeated rows; columns named like the two new ones are replaced.
     """
-    ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("lang string, score double")
-    def predict(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        yield from _score(shared)(parts)
-
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
-    return (docs.select(*kept, predict(F.col("text"), _has_letters()).alias("_found"))
+    return (docs.select(*kept, _found(docs.sparkSession, model).alias("_found"))
             .select(*kept, F.col("_found.lang").alias("lang_pred"), F.col("_found.score").alias("score")))
 
 
@@ -178,10 +213,14 @@ def predicted_languages(docs: DataFrame) -> DataFrame:
     return with_language(docs.select("doc_id", "text", held_out().alias("held_out")), model).drop("text")
 
 
-def keep_identified(docs: DataFrame, least: float = 0.0) -> DataFrame:
-    """``docs`` without the texts that no learned language fits: ``und``, or a score under ``least``."""
-    found = with_language(docs, train(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(*[f"`{c}`" for c in docs.columns])
+def keep_identified(docs: DataFrame, least: float | None = None) -> DataFrame:
+    """``docs`` without the texts that no learned language fits: ``und``, or a score under ``least``.
+
+    Without ``least`` the labelled texts show which scores are too low (see :func:`least_scores`).
+    """
+    found = docs.withColumn("_found", _found(docs.sparkSession, train(docs)))
+    lowest = F.col("_found.least") if least is None else F.lit(least)
+    return found.where((F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= lowest)).drop("_found")
 
 
 def predicted_languages_table(spark: SparkSession, folder: str) -> DataFrame:

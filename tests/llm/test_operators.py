@@ -277,6 +277,16 @@ def test_near_duplicates_of_a_table_with_every_row_twice(spark):
     assert len(got) == 2 * len(texts) and {x.doc_id: x.component_id for x in got} == want
 
 
+def test_texts_in_no_learned_language_go(spark):
+    letters = {"aa": "aeioulmnr", "bb": "aeiutkspz", "cc": "oöüäskvjh", None: "bcdfgqwxy"}  # made-up languages; the last has no label
+    rows = []
+    for i in range(400):
+        lang, r = list(letters)[i % 4], random.Random(i)
+        rows.append((i, " ".join("".join(r.choice(letters[lang]) for _ in range(r.randint(2, 8))) for _ in range(60)), lang))
+    kept = {r.doc_id for r in language_id.keep_identified(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert kept == {i for i, _, lang in rows if lang}
+
+
 @pytest.mark.parametrize("start, end", [("<article>", "</article>"), ("<div>", "</div>")])
 def test_page_text_beside_a_long_section(start, end):
     long = " ".join(f"<p>{prose(k, 60)}, and so on.</p>" for k in range(5))
