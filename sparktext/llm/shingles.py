@@ -135,15 +135,12 @@ def distinct_sorted(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray,
     return values[new], total[ends] - total[ends - counts]
 
 
-def sequence_hashes(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two independent 64-bit hashes of each text's whole word sequence (0, 0 without words)."""
+def sequence_hashes(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each text's whole word sequence (0 without words)."""
     ends = np.cumsum(counts)
     place = np.arange(len(words)) - np.repeat(ends - counts, counts)
     up, _ = _Powers.upto(int(counts.max(initial=0)) + 1)
-    out, some = [], counts > 0
-    for salt in (1, 2):
-        sums = np.zeros(len(counts), np.uint64)
-        if len(words):
-            sums[some] = np.add.reduceat(mix(words * np.uint64(2 * salt + 1) + np.uint64(salt)) * up[place], (ends - counts)[some])
-        out.append(np.where(some, mix(sums + counts.astype(np.uint64)), np.uint64(0)))
-    return out[0], out[1]
+    sums, some = np.zeros(len(counts), np.uint64), counts > 0
+    if len(words):
+        sums[some] = np.add.reduceat(mix(words * np.uint64(3) + np.uint64(1)) * up[place], (ends - counts)[some])
+    return np.where(some, mix(sums + counts.astype(np.uint64)), np.uint64(0))
