@@ -4,9 +4,9 @@ The join never compares all pairs. The shingles of a text are put into one
 global order, rare ones first. Two texts that are similar enough must share
 a shingle among the first few of each (prefix filter), and the first one they
 share must leave enough shingles after it in both (length and positional
-filter). They must also agree in how many shingles fall into each of 256 hash
-classes (suffix filter). Only pairs that pass all filters are compared, once
-each, on their whole shingle sets.
+filter). Of the rest, a bitmap of each text's shingles shows how many the other
+cannot have (suffix filter). Only pairs that pass all filters are compared,
+once each, on their whole shingle sets.
 
 A group of thousands of near copies would still have millions of similar
 pairs. The class of a document needs only enough of them to connect the
@@ -37,8 +37,7 @@ from sparktext.llm.workers import prepare_workers
 from sparktext.sources.tables import table_path
 
 SIMILARITY = 75  # percent of the union that two shingle sets must share
-CLASSES = 256  # hash classes of the suffix filter
-FULL = 255  # stands for this many shingles of a hash class or more
+BITS = 4  # or more, in the bitmap of a text for each of its shingles
 COUNTED = 1 << 21  # shingles counted together when looking for frequent ones
 FREQUENT = 8  # copies among those that make a shingle frequent
 ORDERED = 1 << 19  # most frequent shingles that get a place in the order; the rest counts as rare
@@ -55,8 +54,24 @@ def _shingle_sets(batch: pa.RecordBatch, width: int):
         row += len(counts)
 
 
+def _bitmap(shingles: np.ndarray) -> bytes:
+    """Which hash values the shingles have. Its size is a power of two, so that halves can be laid over each other."""
+    bits = np.zeros(8 * max(1, BITS * (1 << (len(shingles) - 1).bit_length()) // 8) if len(shingles) else 8, bool)
+    bits[shingles & np.uint64(len(bits) - 1)] = True
+    return np.packbits(bits).tobytes()
+
+
+def _most_shared(a: np.ndarray, n_a: int, b: np.ndarray, n_b: int) -> int:
+    """The most shingles that two texts can share by their bitmaps and sizes."""
+    while len(a) > len(b):
+        a = a[:len(a) // 2] | a[len(a) // 2:]
+    while len(b) > len(a):
+        b = b[:len(b) // 2] | b[len(b) // 2:]
+    return min(n_a - int(np.bitwise_count(a & ~b).sum()), n_b - int(np.bitwise_count(b & ~a).sum()))
+
+
 def _profile(width: int):
-    """Per document its size, text hash and class counts; in rows without counts, frequent shingles."""
+    """Per document its size, text hash and bitmap; in rows without a bitmap, frequent shingles."""
     def frequent(held):
         values, n = np.unique(np.concatenate(held), return_counts=True)
         often = n >= FREQUENT
@@ -65,18 +80,15 @@ def _profile(width: int):
             pa.nulls(k, pa.int64()), pa.array(n[often].astype(np.int64)), pa.array(values[often].view(np.int64)),
             pa.nulls(k, pa.binary())], names=names)
 
-    names = ["doc_id", "n", "key", "spread"]
+    names = ["doc_id", "n", "key", "bits"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             for row, keys, values, sizes in _shingle_sets(batch, width):
-                texts = np.repeat(np.arange(len(keys)), sizes)
-                spread = np.bincount(texts * CLASSES + (values % np.uint64(CLASSES)).astype(np.int64), minlength=len(keys) * CLASSES)
-                spread = np.minimum(spread, FULL).astype(np.uint8)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id")[row:row + len(keys)].cast(pa.int64()), pa.array(sizes.astype(np.int64)), pa.array(keys.view(np.int64)),
-                    pa.array([spread[k:k + CLASSES].tobytes() for k in range(0, len(spread), CLASSES)], pa.binary())], names=names)
+                    pa.array([_bitmap(x) for x in np.split(values, np.cumsum(sizes)[:-1])], pa.binary())], names=names)
                 held.append(values)
                 size += len(values)
                 if size >= COUNTED:
@@ -141,16 +153,13 @@ def _each_set(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
 
 
 def _suffix_filter(percent: int):
-    """Keep the pairs whose hash classes leave room for enough common shingles."""
-    def spread(column: pa.Array) -> np.ndarray:
-        return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, CLASSES)
-
+    """Keep the pairs whose bitmaps leave room for enough common shingles."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            common = np.minimum(spread(batch.column("spread_u")), spread(batch.column("spread_v")))
-            total = batch.column("n_u").to_numpy() + batch.column("n_v").to_numpy()
-            keep = ((100 + percent) * common.sum(axis=1, dtype=np.int64) >= percent * total) | (common == FULL).any(axis=1)
-            yield batch.select(["u", "v"]).filter(pa.array(keep))
+            bits = [[np.frombuffer(x, np.uint8) for x in batch.column(side).to_pylist()] for side in ("bits_u", "bits_v")]
+            sizes = [batch.column(side).to_pylist() for side in ("n_u", "n_v")]
+            keep = [(100 + percent) * _most_shared(a, m, b, n) >= percent * (m + n) for a, b, m, n in zip(*bits, *sizes)]
+            yield batch.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
     return run
 
 
@@ -192,7 +201,7 @@ def _first_shared(a: str, b: str, percent: int) -> Column:
 def _links(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, percent: int, width: int) -> DataFrame:
     """The similar ones among the stored ``pairs(u, v)``, decided on the whole texts."""
     def sized(side: str) -> DataFrame:
-        return sketches.select(F.col("key").alias(side), F.col("n").alias(f"n_{side}"), F.col("spread").alias(f"spread_{side}"))
+        return sketches.select(F.col("key").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}"))
 
     pairs = stored(pairs.join(sized("v"), "v").join(sized("u"), "u").mapInArrow(_suffix_filter(percent), "u long, v long"))
     wanted = pairs.selectExpr("explode(array(u, v)) as key").distinct()
@@ -234,11 +243,11 @@ def _open_pairs(shared: DataFrame, classes: DataFrame, percent: int) -> DataFram
 def _text_classes(docs: DataFrame, percent: int, width: int) -> DataFrame:
     """``(doc_id, n, key, component_id)`` for each row of ``docs``; ``key`` is the hash of its words."""
     prepare_workers(docs.sparkSession)
-    profile = stored(docs.select("doc_id", "text").mapInArrow(_profile(width), "doc_id long, n long, key long, spread binary"))
-    documents = profile.where("spread is not null")
+    profile = stored(docs.select("doc_id", "text").mapInArrow(_profile(width), "doc_id long, n long, key long, bits binary"))
+    documents = profile.where("bits is not null")
     docs = docs.where("doc_id is not null").select("doc_id", "text")
 
-    common = (profile.where("spread is null").groupBy("key").agg(F.sum("n").alias("n"))
+    common = (profile.where("bits is null").groupBy("key").agg(F.sum("n").alias("n"))
               .orderBy(F.desc("n"), "key").limit(ORDERED).toPandas())
     values = common["key"].to_numpy(np.int64).view(np.uint64)
     rank = np.minimum(2 * np.log2(np.maximum(common["n"].to_numpy(np.float64), 2)), 31).astype(np.uint64)
@@ -248,7 +257,7 @@ def _text_classes(docs: DataFrame, percent: int, width: int) -> DataFrame:
 
     texts = documents.where("n > 0 and doc_id is not null")
     sketches = stored(texts.join(shared.select("key").distinct(), "key", "left_semi")
-                      .groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("spread").alias("spread")))
+                      .groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bits").alias("bits")))
     tested = stored(_pivot_pairs(shared, percent))
     links = _links(tested, docs, sketches, percent, width)
     compared = tested.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
