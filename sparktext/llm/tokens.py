@@ -20,8 +20,9 @@ from pyspark.sql import SparkSession
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def default_tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
+    """A file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def share_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
@@ -56,7 +57,11 @@ class Encoder:
         text = text or ""
         if any(s in text for s in self._special):
             return np.array(self._encoding.encode(text, allowed_special="all"), np.uint32)
-        return np.array(self._encoding.encode_ordinary(text), np.uint32)  # the same without a search for special tokens
+        return self.encode_plain(text)  # the same without a search for special tokens
+
+    def encode_plain(self, text: str) -> np.ndarray:
+        """Ids of ``text`` where the strings of special tokens are text like any other."""
+        return np.array(self._encoding.encode_ordinary(text), np.uint32)
 
 
 @functools.lru_cache(maxsize=2)
