@@ -4,10 +4,12 @@ The ids of all documents, each with a closing id, follow one another in the
 order of the documents' ids and are cut into sequences of one length. A file
 is an Arrow IPC file whose batches have these columns:
 
-* ``ids``: fixed-size list of unsigned 32-bit token ids;
-* ``mask``: fixed-size list of bytes, 1 for a token, 3 for the last token of a
-  document, 0 for padding after the last token of the file;
-* ``ended``: ids of the documents that end in the sequence, in order.
+* ``ids``: fixed-size list of token ids, unsigned numbers of 16 bits if the
+  vocabulary allows it, else of 32;
+* ``mask``: fixed-size list of bytes that hold one bit for each token, first
+  token in the highest bit; only the padding after the last token is 0;
+* ``ended`` and ``last``: ids of the documents that end in the sequence, and
+  where their last tokens are.
 
 All batches of a file but the last have the same number of sequences, so
 sequence i is found without a search, and since fixed-size lists are plain
@@ -17,7 +19,9 @@ buffers, a memory-mapped file gives it without a copy.
 from __future__ import annotations
 
 import functools
+import json
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -30,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparktext.llm.stored import stored
-from sparktext.llm.tokens import default_tokenizer, share_tokenizer
+from sparktext.llm.tokens import default_tokenizer, printable_bytes, share_tokenizer
 from sparktext.llm.workers import prepare_workers
 from sparktext.session import scratch_path
 from sparktext.sources.tables import table_path
@@ -38,34 +42,58 @@ from sparktext.sources.tables import table_path
 LENGTH = 2048
 END = 1
 SEQUENCES = 128  # in a batch
-TOKEN, LAST = 1, 3
 WORDS = 1 << 18  # pieces of text whose ids a worker remembers
-SHORT = 64  # characters in such a piece
 _FILES = "file string, number long, documents long, tokens long"
 
 
+# How the vocabulary's own rules cut lower-cased text into words, and the same for the letters and numbers of Latin script.
+CUT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_LETTERS, _NUMBERS, _SPACES = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\u017f", "0-9\xb2\xb3\xb9\xbc-\xbe", r" \t-\r\x85\xa0"
+_END, _NEXT = "\x01", "\x02"  # end of a word, and of a piece of text between spaces
+_WORD = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^{_NEXT}{_SPACES}{_LETTERS}{_NUMBERS}]+")
+
+
 class WordEncoder:
-    """Ids of whole texts from a ``tokenizers`` vocabulary that drops white space and never joins words across it.
+    """Ids of whole texts from a ``tokenizers`` vocabulary of lower-case words.
 
-    Words repeat, so the tokenizer sees most of them only once.
+    White space is dropped and every word is encoded by itself, so repeated
+    pieces between spaces are encoded once, by ``tiktoken``, which merges
+    faster. This needs texts in Latin script without control characters or
+    the strings of special tokens; ``tokenizers`` encodes the others.
     """
 
     def __init__(self, content: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_str(content)
+        spec = json.loads(content)
+        cut = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [{}])[0].get("pattern", {}).get("Regex")
+        end = spec["model"].get("end_of_word_suffix")
+        special = [t["content"] for t in spec["added_tokens"]]
+        self._other = [_END, _NEXT, *special]
+        self._tokenizer, self._words = Tokenizer.from_str(content), None
+        if cut == CUT and end:
+            byte = printable_bytes()
+            ranks = {bytes(byte[c] for c in token.removesuffix(end)) + _END.encode() * token.endswith(end): i
+                     for token, i in spec["model"]["vocab"].items() if token not in special}
+            self._next = ranks[_NEXT.encode()]
+            self._words = tiktoken.Encoding("words", pat_str=f"[^{_END}{_NEXT}{_SPACES}]+{_END}|{_NEXT}", mergeable_ranks=ranks, special_tokens={})
         self._known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
+        if self._words is None or not (text.isascii() or max(text) < "\u0180") or any(s in text for s in self._other):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         pieces = text.replace("\n", " ").split(" ")
-        new = list({p for p in pieces if p not in self._known})
-        fresh = dict(zip(new, (np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch(new, add_special_tokens=False)))) if new else {}
-        out = b"".join([fresh[p] if p in fresh else self._known[p] for p in pieces]) if fresh else b"".join(map(self._known.__getitem__, pieces))
-        if len(self._known) > WORDS:
-            self._known.clear()
-        self._known.update((p, ids) for p, ids in fresh.items() if len(p) <= SHORT)
-        return out
+        new = list(set(pieces).difference(self._known))
+        if new:
+            if len(self._known) > WORDS:
+                self._known.clear()
+                new = list(set(pieces))
+            ids = np.array(self._words.encode_ordinary(_WORD.sub(rf"\g<0>{_END}", _NEXT.join(new).lower())), "<u4")
+            raw, stops = ids.tobytes(), [*(4 * np.flatnonzero(ids == self._next)).tolist(), 4 * len(ids)]
+            self._known.update(zip(new, (raw[a:b] for a, b in zip([0, *(x + 4 for x in stops)], stops))))
+        return b"".join(map(self._known.__getitem__, pieces))
 
 
 @functools.lru_cache(maxsize=2)
@@ -73,15 +101,19 @@ def _word_encoder(content: str) -> WordEncoder:
     return WordEncoder(content)
 
 
-def _schema(length: int) -> pa.Schema:
-    return pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length)), ("ended", pa.list_(pa.int64()))])
+def _schema(length: int, wide: bool) -> pa.Schema:
+    return pa.schema([("ids", pa.list_(pa.uint32() if wide else pa.uint16(), length)), ("mask", pa.list_(pa.uint8(), length // 8)),
+                      ("ended", pa.list_(pa.int64())), ("last", pa.list_(pa.int32()))])
 
 
 class TokenFileWriter:
-    """Writes documents one after another into sequences of one length."""
+    """Writes documents one after another into sequences of one length, a multiple of 8; ids from 65,536 on need ``wide``."""
 
-    def __init__(self, sink: pa.NativeFile, length: int = LENGTH):
-        self._length, self._file = length, pa.ipc.new_file(sink, _schema(length))
+    def __init__(self, sink: pa.NativeFile, length: int = LENGTH, wide: bool = False):
+        if length < 8 or length % 8:
+            raise ValueError("length must be a multiple of 8")
+        self._length, self._schema = length, _schema(length, wide)
+        self._file = pa.ipc.new_file(sink, self._schema)
         self._ids, self._size, self._ends, self._docs = [], 0, [], []
         self.documents = self.tokens = 0
 
@@ -102,14 +134,14 @@ class TokenFileWriter:
         space = sequences * length
         ends = np.array(self._ends, np.int64)
         done = int(np.searchsorted(ends, space))
-        full = np.zeros(space, np.uint32)
+        full = np.zeros(space, self._schema.field("ids").type.value_type.to_pandas_dtype())
         full[:len(ids)] = ids[:space]
-        mask = (np.arange(space) < len(ids)).astype(np.uint8)
-        mask[ends[:done]] = LAST
-        offsets = np.searchsorted(ends[:done], np.arange(sequences + 1) * length).astype(np.int32)
+        offsets = pa.array(np.searchsorted(ends[:done], np.arange(sequences + 1) * length).astype(np.int32))
         batch = pa.record_batch([
-            pa.FixedSizeListArray.from_arrays(pa.array(full), length), pa.FixedSizeListArray.from_arrays(pa.array(mask), length),
-            pa.ListArray.from_arrays(pa.array(offsets), pa.array(self._docs[:done], pa.int64()))], schema=_schema(length))
+            pa.FixedSizeListArray.from_arrays(pa.array(full), length),
+            pa.FixedSizeListArray.from_arrays(pa.array(np.packbits(np.arange(space) < len(ids))), length // 8),
+            pa.ListArray.from_arrays(offsets, pa.array(self._docs[:done], pa.int64())),
+            pa.ListArray.from_arrays(offsets, pa.array((ends[:done] % length).astype(np.int32)))], schema=self._schema)
         for at in range(0, sequences, SEQUENCES):
             self._file.write_batch(batch.slice(at, SEQUENCES))
         rest = ids[space:]
@@ -133,7 +165,7 @@ class TokenFile:
         return self._sequences
 
     def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and mask of sequence ``i``, as views of the file."""
+        """Ids and mask bits of sequence ``i``, as views of the file."""
         if not 0 <= i < self._sequences:
             raise IndexError(i)
         batch, row = self._file.get_batch(i // SEQUENCES), i % SEQUENCES
@@ -147,7 +179,7 @@ def _opened(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
 
 
-def _write_part(tokenizer: Broadcast, folder: str, length: int, end: int):
+def _write_part(tokenizer: Broadcast, folder: str, length: int, end: int, wide: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, closing, writer = _word_encoder(tokenizer.value).encode, np.array([end], "<u4").tobytes(), None
         number = TaskContext.get().partitionId()
@@ -159,7 +191,7 @@ def _write_part(tokenizer: Broadcast, folder: str, length: int, end: int):
                 if writer is None:
                     system.create_dir(os.path.dirname(place), recursive=True)
                     sink = system.open_output_stream(place)
-                    writer = TokenFileWriter(sink, length)
+                    writer = TokenFileWriter(sink, length, wide)
                 writer.add(doc_id, encode(text.as_py() or "") + closing)
         if writer is not None:
             writer.close()
@@ -180,9 +212,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     spark = docs.sparkSession
     prepare_workers(spark)
     shared = share_tokenizer(spark, tokenizer or default_tokenizer("word_bpe_49k.json"))
+    spec = json.loads(shared.value)
+    wide = max([end, *spec["model"]["vocab"].values(), *(t["id"] for t in spec["added_tokens"])]) >= 1 << 16
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("_text"))
     parts = rows.repartitionByRange("doc_id", "_text").sortWithinPartitions("doc_id", "_text").select("doc_id", "text")
-    files = stored(parts.mapInArrow(_write_part(shared, folder, length, end), _FILES))
+    files = stored(parts.mapInArrow(_write_part(shared, folder, length, end, wide), _FILES))
     before = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     return files.withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
 
@@ -195,15 +229,17 @@ def _read_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = TokenFile(place if isinstance(system, fs.LocalFileSystem) else system.open_input_file(place))
             n = check = 0  # of the document that the last batch did not end
             for part in held.batches():
-                ids, mask = (part.column(c).flatten().to_numpy() for c in ("ids", "mask"))
+                ids = part.column("ids").flatten().to_numpy().astype("<u4")
+                tokens = int(np.bitwise_count(part.column("mask").flatten().to_numpy()).sum())
+                ended = part.column("ended")
+                lasts = part.column("last").flatten().to_numpy() + np.repeat(np.arange(part.num_rows), ended.value_lengths()) * (len(ids) // part.num_rows)
                 rows, at = [], 0
-                for doc_id, last in zip(part.column("ended").flatten().to_pylist(), np.flatnonzero(mask == LAST).tolist()):
-                    check = zlib.crc32(ids[at:last + 1].astype("<u4", copy=False), check)
+                for doc_id, last in zip(ended.flatten().to_pylist(), lasts.tolist()):
+                    check = zlib.crc32(ids[at:last + 1], check)
                     n += last + 1 - at
                     rows.append((doc_id, start, n, check))
                     start, at, n, check = start + n, last + 1, 0, 0
-                rest = ids[at:][mask[at:] > 0]
-                n, check = n + len(rest), zlib.crc32(rest.astype("<u4", copy=False), check)
+                n, check = n + tokens - at, zlib.crc32(ids[at:tokens], check)
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 

@@ -13,6 +13,7 @@ same postings, so no text is encoded twice.
 from __future__ import annotations
 
 import functools
+import re
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -29,6 +30,8 @@ from sparktext.sources.tables import table_path
 
 CHUNK = 1 << 16  # consecutive document numbers that share a bitmap
 DENSE = CHUNK // 16  # documents from which a plain bitmap is smaller than their list
+WORDS = 1 << 17  # words that a worker remembers
+_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 HELD = 1 << 21  # links that a task gathers before it writes their bitmaps
 _DOCS = {"number": pa.int64(), "doc_id": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "n_links": pa.int64(),
          "groups_sha256": pa.string()}
@@ -47,12 +50,56 @@ class Aligner:
         self._bytes = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self._widths = np.array([len(x) for x in self._bytes])
         # What follows an id: more of its side, the other side of the group, or the next group.
+        self._known: dict[str, tuple[int, int, bytes, str] | None] = {}
         self._written = [f"{i}{sign}" for i in range(max(len(pieces), len(self._a.widths))) for sign in ",|;"]
 
     def align(self, text: str | None) -> tuple[int, int, np.ndarray, str] | None:
-        """Tokens of A and B, linked ids (A in the upper 32 bits), and the groups as text; nothing if the bytes differ."""
+        """Tokens of A and B, linked ids (A in the upper 32 bits), and the groups as text; nothing if the bytes differ.
+
+        No token of either side crosses a single space between two words, so
+        a word that occurred before is not encoded again.
+        """
         if not text:
             return None
+        words = _BETWEEN_WORDS.split(text)
+        new = list(set(words).difference(self._known))
+        if new:
+            if len(self._known) > WORDS:
+                self._known.clear()
+                new = list(set(words))
+            self._learn([w for w in new if w == w.strip()])
+            for word in new:
+                if word not in self._known:  # white space at the edge of the text would join that of a neighbour
+                    self._learn([word])
+        found = list(map(self._known.__getitem__, words))
+        if None in found:
+            return None
+        n_a, n_b, links, groups = zip(*found)
+        return sum(n_a), sum(n_b), np.frombuffer(b"".join(links), np.int64), ";".join(groups)
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember what each word adds to the result; all are encoded as one text, if that has the same bytes."""
+        if not words:
+            return
+        found = self._encoded(" ".join(words))
+        if found is None:
+            if len(words) == 1:
+                self._known[words[0]] = None
+            else:
+                self._learn(words[:len(words) // 2])
+                self._learn(words[len(words) // 2:])
+            return
+        a, b, last_a, last_b, ends = found
+        links, groups = (a[last_a] << 32 | b[last_b]).tobytes(), self._groups(a, b, last_a, last_b).split(";")
+        stops = np.searchsorted(ends, np.cumsum([len(w.encode("utf-8", "surrogatepass")) + 1 for w in words]))  # the group at each word's end
+        n_a, n_b = (np.diff(last[stops], prepend=-1).tolist() for last in (last_a, last_b))
+        at = 0
+        for word, stop, x, y in zip(words, (stops + 1).tolist(), n_a, n_b):
+            self._known[word] = x, y, links[8 * at:8 * stop], ";".join(groups[at:stop])
+            at = stop
+
+    def _encoded(self, text: str) -> tuple[np.ndarray, ...] | None:
+        """Ids of A and B, which of them end a group, and the bytes at which the groups end."""
         data = (" " + text).encode("utf-8", "surrogatepass")
         a, b = self._a.encode_plain(" " + text).astype(np.int64), np.array(self._b.encode(text), np.int64)
         ends_a, ends_b = np.cumsum(self._a.widths[a]), np.cumsum(self._widths[b])
@@ -60,8 +107,7 @@ class Aligner:
             return None
         at = np.searchsorted(ends_b, ends_a)
         last_a = np.flatnonzero(ends_b[at] == ends_a)
-        last_b = at[last_a]
-        return len(a), len(b), a[last_a] << 32 | b[last_b], self._groups(a, b, last_a, last_b)
+        return a, b, last_a, at[last_a], ends_a[last_a]
 
     def _groups(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> str:
         """``a1,a2|b1;a3|b2,b3``: the ids of A and B in each group."""

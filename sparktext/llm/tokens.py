@@ -31,7 +31,7 @@ def share_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
-def _printable_bytes() -> dict[str, int]:
+def printable_bytes() -> dict[str, int]:
     """Byte-level vocabularies write each byte as one printable character; this maps them back."""
     own = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in own]
@@ -44,7 +44,7 @@ class Encoder:
 
         spec = json.loads(content)
         special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        byte = _printable_bytes()
+        byte = printable_bytes()
         ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
         self._special = list(special)
         self._encoding = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)

@@ -24,8 +24,8 @@ def tokenizer():
 
 def test_words_encode_as_whole_texts_do(tokenizer):
     r, own = random.Random(2), WordEncoder(open(default_tokenizer("word_bpe_49k.json"), encoding="utf-8").read())
-    signs = "aAbé's  \n\t  ́.,!12日<|>endoftextΣİ"
-    texts = [x or "" for x in TEXTS] + ["".join(r.choice(signs) for _ in range(r.randint(0, 40))) for _ in range(3000)]
+    signs, latin = "aAbé's  \n\t  ́.,!12日<|>endoftextΣİ", "".join(map(chr, range(0x250))) + "aet's  " * 60
+    texts = [x or "" for x in TEXTS] + ["".join(r.choice(x) for _ in range(r.randint(0, 40))) for _ in range(3000) for x in (signs, latin)]
     for text in texts:
         assert np.frombuffer(own.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text[:80]
 
@@ -56,8 +56,8 @@ def test_sequences_are_views_of_the_file(tmp_path):
     held, stream = TokenFile(path), np.concatenate(docs)
     assert len(held) == -(-len(stream) // 8) and writer.tokens == len(stream)
     ids, mask = map(np.concatenate, zip(*(held[i] for i in range(len(held)))))
-    assert (ids[:len(stream)] == stream).all() and (ids[len(stream):] == 0).all() and (mask > 0).sum() == len(stream)
-    assert np.flatnonzero(mask == 3).tolist() == (np.cumsum([len(x) for x in docs]) - 1).tolist()
+    assert (ids[:len(stream)] == stream).all() and (ids[len(stream):] == 0).all()
+    assert np.flatnonzero(np.unpackbits(mask)).tolist() == list(range(len(stream)))
     assert not held[3][0].flags.owndata and not held[3][0].flags.writeable
     with pytest.raises(IndexError):
         held[len(held)]

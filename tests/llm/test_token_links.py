@@ -11,7 +11,7 @@ from sparktext.llm import token_links
 from sparktext.llm.tokens import default_tokenizer
 
 TEXTS = ["Hello worlds, unbelievable tokenisation!", "the cat and the hat and the bat", "the the the the cat", None, "", " ", "a ▁ b", "日本 🙂 naïve",
-         "<s>x</s> <|endoftext|> <unk>", "tab\there\n\nthere  ", "y" * 3000, "the cat " * 5000, "x\u0000y"]
+         "<s>x</s> <|endoftext|> <unk>", "tab\there\n\nthere  ", "y" * 3000, "a  b   c \n d\n e \x1c f  g", "it 's  's 12 1 2 ,, , ", " lead", "é ́ x", "the cat " * 5000, "x\u0000y"]
 
 
 def byte_of():
