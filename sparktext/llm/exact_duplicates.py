@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from sparktext.llm.digest_index import NO_ID, DigestIndex
 from sparktext.llm.rows import with_ids, without_ids
-from sparktext.session import materialize, ship_package
+from sparktext.llm.workers import prepare_workers
+from sparktext.session import materialize
 from sparktext.sources.tables import table_path
 
 SHARD_ROWS = 2_000_000  # documents per index shard
@@ -88,7 +89,7 @@ def live_digests(digests: DataFrame, withdrawn: DataFrame | None = None) -> Data
     ``first`` is the smallest document id and ``n`` the number of documents.
     Digests in ``withdrawn(digest)`` are deleted after all insertions.
     """
-    ship_package(digests.sparkSession)
+    prepare_workers(digests.sparkSession)
     shards = max(int(digests.sparkSession.conf.get("spark.sql.shuffle.partitions")), digests.count() // SHARD_ROWS)
     changes = digests.mapInArrow(_combine, _CHANGES)
     if withdrawn is not None:

@@ -7,13 +7,15 @@ landmark texts give each text a short vector (Nyström approximation), on
 which one ridge regression per language is trained against all others.
 Texts are scored in batches by matrix products.
 
-n-grams are hashed to a fixed number of columns, so the model's size depends
-neither on the corpus nor on the length of its texts.
+n-grams are hashed to a fixed number of columns, so the model's size does not
+depend on the corpus. A long text would fill these columns, so it is cut into
+parts of one size, all of which are scored and averaged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sparktext.llm.rows import with_ids
-from sparktext.session import materialize, ship_package
+from sparktext.llm.workers import prepare_workers
+from sparktext.session import materialize
 from sparktext.sources.tables import table_path
 
 COLUMNS = 1 << 13  # hashed n-grams
@@ -33,11 +36,11 @@ PER_LANGUAGE = 400  # labelled texts of each language that train the model, draw
 LANDMARKS = 192
 RIDGE = 1e-2
 UNKNOWN = "und"
-SLICE = 1 << 20  # characters read at a time
-ROWS = 128  # texts in one matrix product
-FOLDS = 3  # parts of the labelled texts, each scored by a model of the others
-ENOUGH = 30  # texts of about one size that show which scores are usual
-MARGIN = 0.8  # of the lowest usual score
+PART = 4096  # characters of a text that are scored together, at most
+ROWS = 128  # parts in one matrix product
+FOLDS = 3  # groups of the labelled texts, each scored by a model of the others
+CUTS = (PART, 1024, 256, 64, 16)  # characters to which labelled texts are cut to see how short texts score
+MARGIN = 0.8  # of the lowest score seen
 
 
 def _letters() -> np.ndarray:
@@ -55,20 +58,24 @@ def _letters() -> np.ndarray:
 _TABLE: list[np.ndarray] = []
 
 
-def presence(text: str | None, row: np.ndarray) -> None:
-    """Mark in ``row`` the hashed n-grams that occur anywhere in ``text``."""
+def text_parts(text: str | None) -> list[np.ndarray]:
+    """The whole text as letters and spaces, in parts of about equal size."""
     if not _TABLE:
         _TABLE.append(_letters())
     units = np.frombuffer((text or "").encode("utf-16-le", "surrogatepass"), np.uint16)
-    for at in range(0, len(units), SLICE):
-        code = _TABLE[0][units[at:at + SLICE + max(SIZES) - 1]].astype(np.uint32)
-        gram = np.zeros(len(code), np.uint32)
-        for n in range(1, max(SIZES) + 1):
-            gram = gram[:len(code) - n + 1] * np.uint32(0x01000193) + code[n - 1:]
-            if not len(gram):
-                break
-            if n in SIZES:
-                row[(gram * np.uint32(0x9E3779B1)) >> np.uint32(32 - 13)] = 1
+    return [_TABLE[0][part] for part in np.array_split(units, max(1, -(-len(units) // PART)))]
+
+
+def presence(part: np.ndarray, row: np.ndarray) -> None:
+    """Mark in ``row`` the hashed n-grams of a part."""
+    code = part.astype(np.uint32)
+    gram = np.zeros(len(code), np.uint32)
+    for n in range(1, max(SIZES) + 1):
+        gram = gram[:len(code) - n + 1] * np.uint32(0x01000193) + code[n - 1:]
+        if not len(gram):
+            break
+        if n in SIZES:
+            row[(gram * np.uint32(0x9E3779B1)) >> np.uint32(32 - 13)] = 1
 
 
 class KernelModel:
@@ -93,69 +100,75 @@ class KernelModel:
         x = texts.astype(np.float32)
         return x / np.sqrt(np.maximum(x.sum(axis=1, keepdims=True), 1))
 
-    def predict(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Best language of each row and its score from 0 to 1."""
-        scores = self._scaled(texts) @ self.landmarks @ self.weights + self.offset
-        best = scores.argmax(axis=1)
-        return self.languages[best], np.clip(scores[np.arange(len(best)), best], 0, 1).astype(np.float64)
+    def scores(self, texts: np.ndarray) -> np.ndarray:
+        """Score of each row for each language: about 1 for its own, 0 for others."""
+        return self._scaled(texts) @ self.landmarks @ self.weights + self.offset
 
 
 def _size_class(texts: np.ndarray) -> np.ndarray:
-    """Texts of one class differ at most by two in their number of n-grams."""
+    """Rows of one class differ at most by two in their number of n-grams."""
     return np.log2(np.maximum(texts.sum(axis=1, dtype=np.int64), 1)).astype(int)
 
 
-def least_scores(texts: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def least_scores(texts: np.ndarray, labels: np.ndarray, whole: np.ndarray) -> np.ndarray:
     """Per size class the score under which a text is in none of the languages.
 
     The model is fitted to 1 for a text's language and 0 for others, so half
     of that separates them. Short texts score lower; for them it is a little
     less than the lowest score of labelled texts that the model has not seen.
-    A size without enough such texts takes the value of the next smaller one,
-    and texts too short for any get 0. With one language nothing can be told apart.
+    ``texts`` holds each labelled text several times, cut to several lengths,
+    with the ``whole`` one first, so there are texts of all sizes. Below the
+    smallest everything passes. With one language nothing can be told apart.
     """
-    sizes, scores, fold = _size_class(texts), np.ones(len(texts)), np.arange(len(texts)) % FOLDS
-    if len(texts) >= ENOUGH:
-        for k in range(FOLDS):
-            scores[fold == k] = KernelModel(texts[fold != k], labels[fold != k]).predict(texts[fold == k])[1]
+    sizes, scores, fold = _size_class(texts), np.ones(len(texts)), np.cumsum(whole) % FOLDS
+    for k in range(FOLDS):
+        others, own = whole & (fold != k), fold == k
+        if others.any() and own.any():
+            scores[own] = KernelModel(texts[others], labels[others]).scores(texts[own]).max(axis=1)
     least = np.zeros(COLUMNS.bit_length())
-    for k in range(len(least)):
-        if (sizes == k).sum() >= ENOUGH:
-            least[k] = min(0.5, MARGIN * scores[sizes == k].min())
+    for k in np.unique(sizes):
+        least[k] = min(0.5, MARGIN * scores[sizes == k].min())
     return np.maximum.accumulate(least)
 
 
 def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The n-grams of one part of each text, and of shorter pieces of that part."""
     for batch in batches:
-        rows = np.zeros((batch.num_rows, COLUMNS), np.uint8)
-        for row, text in zip(rows, batch.column("text")):
-            presence(text.as_py(), row)
-        bits = np.packbits(rows, axis=1)
-        yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array([b.tobytes() for b in bits], pa.binary())], names=["lang", "bits"])
+        bits = []
+        for text in batch.column("text"):
+            parts = text_parts(text.as_py())
+            part = parts[len(parts) // 2]  # neither a heading nor a closing
+            rows = np.zeros((len(CUTS), COLUMNS), np.uint8)
+            for row, length in zip(rows, CUTS):
+                start = max(0, (len(part) - length) // 2)
+                presence(part[start:start + length], row)
+            bits.append([np.packbits(row).tobytes() for row in rows])
+        yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(bits, pa.list_(pa.binary()))], names=["lang", "bits"])
 
 
 def train(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> KernelModel | None:
     """Fit the model on ``labelled(doc_id, text, lang)``.
 
     At most ``per_language`` texts of each language are used, those with the
-    smallest hash of their id; only their n-gram bits (1 kB a text) reach the
+    smallest hash of their id; only their n-gram bits (5 kB a text) reach the
     driver. Rows without text or language are skipped. Returns null when no
     labelled text is left.
     """
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     usable = labelled.where("lang is not null and doc_id is not null").where(_has_letters())
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = materialize(usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
                          .where(F.col("place") <= per_language).select("doc_id").distinct())
     rows = (with_ids(usable.select("doc_id", "text", "lang"), chosen)
-            .select("lang", "text").mapInArrow(_training_rows, "lang string, bits binary").toPandas())
+            .select("lang", "text").mapInArrow(_training_rows, "lang string, bits array<binary>").toPandas())
     if rows.empty:
         return None
-    rows = rows.sort_values(["lang", "bits"], ignore_index=True)
-    rows = rows.sample(frac=1, random_state=7)  # landmarks are then a fair draw
-    bits = np.unpackbits(np.frombuffer(b"".join(rows["bits"]), np.uint8).reshape(len(rows), -1), axis=1)
-    model = KernelModel(bits, rows["lang"].to_numpy(dtype=str))
-    model.least = least_scores(bits, rows["lang"].to_numpy(dtype=str))
+    rows["first"] = rows["bits"].map(lambda b: b[0])
+    rows = rows.sort_values(["lang", "first"], ignore_index=True).sample(frac=1, random_state=7)  # landmarks are then a fair draw
+    bits = np.unpackbits(np.frombuffer(b"".join(b for own in rows["bits"] for b in own), np.uint8).reshape(-1, COLUMNS // 8), axis=1)
+    labels, whole = np.repeat(rows["lang"].to_numpy(dtype=str), len(CUTS)), np.arange(len(bits)) % len(CUTS) == 0
+    model = KernelModel(bits[whole], labels[whole])
+    model.least = least_scores(bits, labels, whole)
     return model
 
 
@@ -164,24 +177,36 @@ def _has_letters() -> Column:
 
 
 def _score(model: Broadcast):
-    def run(parts: Iterator[pd.DataFrame | tuple]) -> Iterator[pd.DataFrame]:
+    def run(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for text, letters in parts:
             lang, score, least = np.full(len(text), UNKNOWN, object), np.zeros(len(text)), np.ones(len(text))
-            known = np.flatnonzero(letters.to_numpy(bool)) if model.value is not None else []
-            for at in range(0, len(known), ROWS):
-                rows = known[at:at + ROWS]
-                seen = np.zeros((len(rows), COLUMNS), np.uint8)
-                for row, i in zip(seen, rows):
-                    presence(text.iat[i], row)
-                lang[rows], score[rows] = model.value.predict(seen)
-                least[rows] = model.value.least[_size_class(seen)]
+            if model.value is not None:
+                known = np.flatnonzero(letters.to_numpy(bool))
+                total, weight, size = np.zeros((len(text), len(model.value.languages))), np.zeros(len(text)), np.zeros(len(text), int)
+                for rows in _chunks((i, part) for i in known for part in text_parts(text.iat[i])):
+                    seen = np.zeros((len(rows), COLUMNS), np.uint8)
+                    for row, (_, part) in zip(seen, rows):
+                        presence(part, row)
+                    own, letters_seen = np.array([i for i, _ in rows]), np.array([(part != 32).sum() for _, part in rows])
+                    np.add.at(total, own, model.value.scores(seen) * letters_seen[:, None])
+                    np.add.at(weight, own, letters_seen)
+                    np.maximum.at(size, own, _size_class(seen))
+                mean = total[known] / np.maximum(weight[known], 1)[:, None]
+                if len(known):
+                    lang[known], score[known] = model.value.languages[mean.argmax(axis=1)], np.clip(mean.max(axis=1), 0, 1)
+                    least[known] = model.value.least[size[known]]
             yield pd.DataFrame({"lang": lang, "score": score, "least": least})
     return run
 
 
+def _chunks(parts: Iterator[tuple[int, np.ndarray]]) -> Iterator[list[tuple[int, np.ndarray]]]:
+    while rows := list(islice(parts, ROWS)):
+        yield rows
+
+
 def _found(spark: SparkSession, model: KernelModel | None) -> Column:
     """Language of ``text``, its score, and the least score of a text of that size in a learned language."""
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double, least double")
@@ -216,7 +241,11 @@ def predicted_languages(docs: DataFrame) -> DataFrame:
 def keep_identified(docs: DataFrame, least: float | None = None) -> DataFrame:
     """``docs`` without the texts that no learned language fits: ``und``, or a score under ``least``.
 
-    Without ``least`` the labelled texts show which scores are too low (see :func:`least_scores`).
+    Without ``least`` the labelled texts show which scores are too low (see
+    :func:`least_scores`). Null texts and texts without a letter go, repeated
+    rows stay or go together, and columns stay as they are. Without any
+    labelled text no language is known and everything goes; an empty table
+    gives an empty result.
     """
     found = docs.withColumn("_found", _found(docs.sparkSession, train(docs)))
     lowest = F.col("_found.least") if least is None else F.lit(least)

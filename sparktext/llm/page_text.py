@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktext.session import ship_package
+from sparktext.llm.workers import prepare_workers
 from sparktext.sources.tables import table_path
 
 # Elements whose content is never shown as text of the page.
@@ -166,7 +166,7 @@ def page_texts(pages: DataFrame) -> DataFrame:
     empty text. Repeated rows are returned each; other columns are ignored;
     an empty table gives an empty result.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     @F.pandas_udf("string")
     def extract(column: pd.Series) -> pd.Series:

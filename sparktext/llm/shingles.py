@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-SEGMENT = 1 << 20
+SEGMENT = 1 << 18
 WIDTH = 5
 _ODD = 0x9E3779B97F4A7C15
 _BASE = np.uint64(_ODD)

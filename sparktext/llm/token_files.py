@@ -24,6 +24,7 @@ import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,58 +43,60 @@ from sparktext.sources.tables import table_path
 LENGTH = 2048
 END = 1
 SEQUENCES = 128  # in a batch
-WORDS = 1 << 18  # pieces of text whose ids a worker remembers
+WORDS = 1 << 19  # pieces of text whose ids a worker remembers
 _FILES = "file string, number long, documents long, tokens long"
 
 
 # How the vocabulary's own rules cut lower-cased text into words, and the same for the letters and numbers of Latin script.
 CUT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _LETTERS, _NUMBERS, _SPACES = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\u017f", "0-9\xb2\xb3\xb9\xbc-\xbe", r" \t-\r\x85\xa0"
-_END, _NEXT = "\x01", "\x02"  # end of a word, and of a piece of text between spaces
-_WORD = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^{_NEXT}{_SPACES}{_LETTERS}{_NUMBERS}]+")
+_END = "\x01"  # of a word
+_MARKED = rf"\g<0>{_END}"
+_WORD = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^{_SPACES}{_LETTERS}{_NUMBERS}]+")
+
+
+class _Pieces(dict):
+    """Ids of the pieces of text between spaces, each encoded when it is first met."""
+
+    def __init__(self, vocabulary: dict[str, int], end: str):
+        import tiktoken
+
+        super().__init__()
+        byte = printable_bytes()
+        ranks = {bytes(byte[c] for c in token.removesuffix(end)) + _END.encode() * token.endswith(end): i for token, i in vocabulary.items()}
+        self._encode = tiktoken.Encoding("words", pat_str=f"[^{_END}{_SPACES}]+{_END}", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) > WORDS:
+            self.clear()
+        words = piece.lower() + _END if piece.isalpha() else _WORD.sub(_MARKED, piece.lower())
+        ids = self[piece] = array("I", self._encode(words)).tobytes()
+        return ids
 
 
 class WordEncoder:
     """Ids of whole texts from a ``tokenizers`` vocabulary of lower-case words.
 
     White space is dropped and every word is encoded by itself, so repeated
-    pieces between spaces are encoded once, by ``tiktoken``, which merges
-    faster. This needs texts in Latin script without control characters or
-    the strings of special tokens; ``tokenizers`` encodes the others.
+    pieces are encoded once, by ``tiktoken``, which merges faster. This needs
+    texts in Latin script without the mark of a word's end or the strings of
+    special tokens; ``tokenizers`` encodes the others.
     """
 
     def __init__(self, content: str):
-        import tiktoken
         from tokenizers import Tokenizer
 
         spec = json.loads(content)
         cut = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [{}])[0].get("pattern", {}).get("Regex")
-        end = spec["model"].get("end_of_word_suffix")
-        special = [t["content"] for t in spec["added_tokens"]]
-        self._other = [_END, _NEXT, *special]
-        self._tokenizer, self._words = Tokenizer.from_str(content), None
-        if cut == CUT and end:
-            byte = printable_bytes()
-            ranks = {bytes(byte[c] for c in token.removesuffix(end)) + _END.encode() * token.endswith(end): i
-                     for token, i in spec["model"]["vocab"].items() if token not in special}
-            self._next = ranks[_NEXT.encode()]
-            self._words = tiktoken.Encoding("words", pat_str=f"[^{_END}{_NEXT}{_SPACES}]+{_END}|{_NEXT}", mergeable_ranks=ranks, special_tokens={})
-        self._known: dict[str, bytes] = {}
+        end, special = spec["model"].get("end_of_word_suffix"), [t["content"] for t in spec["added_tokens"]]
+        self._other, self._tokenizer = [_END, *special], Tokenizer.from_str(content)
+        self._pieces = _Pieces({t: i for t, i in spec["model"]["vocab"].items() if t not in special}, end) if cut == CUT and end else None
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        if self._words is None or not (text.isascii() or max(text) < "\u0180") or any(s in text for s in self._other):
+        if self._pieces is None or not (text.isascii() or max(text) < "\u0180") or any(s in text for s in self._other):
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        pieces = text.replace("\n", " ").split(" ")
-        new = list(set(pieces).difference(self._known))
-        if new:
-            if len(self._known) > WORDS:
-                self._known.clear()
-                new = list(set(pieces))
-            ids = np.array(self._words.encode_ordinary(_WORD.sub(rf"\g<0>{_END}", _NEXT.join(new).lower())), "<u4")
-            raw, stops = ids.tobytes(), [*(4 * np.flatnonzero(ids == self._next)).tolist(), 4 * len(ids)]
-            self._known.update(zip(new, (raw[a:b] for a, b in zip([0, *(x + 4 for x in stops)], stops))))
-        return b"".join(map(self._known.__getitem__, pieces))
+        return b"".join(map(self._pieces.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @functools.lru_cache(maxsize=2)

@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparktext.session import materialize, ship_package
+from sparktext.llm.workers import prepare_workers
+from sparktext.session import materialize
 
 _TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "null": type(None)}
 
@@ -110,7 +111,7 @@ def linked_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, d
     once, the first by position; rows without one are left out. Other columns
     are ignored; an empty table gives an empty result.
     """
-    ship_package(calls.sparkSession)
+    prepare_workers(calls.sparkSession)
 
     @F.pandas_udf("arguments string, error string, refs array<string>")
     def checked(name: pd.Series, arguments: pd.Series) -> pd.DataFrame:
