@@ -129,27 +129,28 @@ def _prefixes(width: int, percent: int, common: np.ndarray, rank: np.ndarray):
 
 
 def _verify(width: int, percent: int):
-    """Keep the pairs whose whole shingle sets are similar enough."""
+    """Keep the pairs whose whole shingle sets are similar enough; texts of a repeated id that are not meant have another hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last: tuple = (None, None)
         for batch in batches:
             links = []
             right = _each_set(batch.column("text_v").to_pylist(), width)
-            for k, (u, v) in enumerate(zip(batch.column("u").to_pylist(), right)):
+            for k, (u, v, (key, values)) in enumerate(zip(batch.column("u").to_pylist(), batch.column("v").to_pylist(), right)):
                 if last[0] != u:
-                    last = u, next(_each_set([batch.column("text_u")[k].as_py()], width))
-                both = np.concatenate((last[1], v))
+                    last = next(_each_set([batch.column("text_u")[k].as_py()], width))
+                both = np.concatenate((last[1], values))
                 both.sort()
                 shared = int((both[1:] == both[:-1]).sum())
-                links.append(100 * shared >= percent * (len(both) - shared) and shared > 0)
+                links.append(last[0] == u and key == v and 100 * shared >= percent * (len(both) - shared) and shared > 0)
             yield batch.select(["u", "v"]).filter(pa.array(links, pa.bool_()))
     return run
 
 
-def _each_set(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
+def _each_set(texts: list[str | None], width: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Hash and distinct shingles of each text."""
     for words, counts in word_groups(texts):
         values, sizes = distinct_sorted(*group_shingles(words, counts, width))
-        yield from np.split(values, np.cumsum(sizes)[:-1])
+        yield from zip(sequence_hashes(words, counts).view(np.int64).tolist(), np.split(values, np.cumsum(sizes)[:-1]))
 
 
 def _suffix_filter(percent: int):
@@ -204,13 +205,14 @@ def _links(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, percent: int,
         return sketches.select(F.col("key").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}"))
 
     pairs = stored(pairs.join(sized("v"), "v").join(sized("u"), "u").mapInArrow(_suffix_filter(percent), "u long, v long"))
-    wanted = pairs.selectExpr("explode(array(u, v)) as key").distinct()
-    ids = stored(sketches.join(wanted, "key", "left_semi").select("doc_id"))
-    texts = with_ids(docs, ids).select(_text_key("text").alias("key"), "text")
+    for side in ("u", "v"):
+        pairs = pairs.join(sketches.select(F.col("key").alias(side), F.col("doc_id").alias(f"doc_{side}")), side)
+    pairs = stored(pairs)
+    texts = with_ids(docs, stored(pairs.selectExpr("explode(array(doc_u, doc_v)) as doc_id").distinct()))
     # The text of u, which may be in many pairs, is joined last and not shuffled with each of them.
-    return stored(pairs.join(texts.select(F.col("key").alias("v"), F.col("text").alias("text_v")), "v")
-                  .join(texts.select(F.col("key").alias("u"), F.col("text").alias("text_u")), "u")
-                  .mapInArrow(_verify(width, percent), "u long, v long"))
+    return stored(pairs.join(texts.select(F.col("doc_id").alias("doc_v"), F.col("text").alias("text_v")), "doc_v")
+                  .join(texts.select(F.col("doc_id").alias("doc_u"), F.col("text").alias("text_u")), "doc_u")
+                  .select("u", "v", "text_u", "text_v").mapInArrow(_verify(width, percent), "u long, v long"))
 
 
 def _pivot_pairs(shared: DataFrame, percent: int) -> DataFrame:
