@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from sparktext.session import materialize
+
 
 def running_count(df: DataFrame, by: list[str], order_col: str, flag: Column, name: str,
                   block_size: int = 65536) -> DataFrame:
@@ -30,6 +32,28 @@ def running_count(df: DataFrame, by: list[str], order_col: str, flag: Column, na
                   .drop("_blk", "_flag", "_off"))
 
 
+FEW_MARKS = 1 << 20  # marks that may be sent to every executor (about 32 MB)
+
+
+def marks_so_far(df: DataFrame, by: list[str], order: list[str], marks: Column, name: str, inclusive: bool = True) -> DataFrame:
+    """Add ``name`` = sum of ``marks`` over the rows of the group up to this one, by ``order``.
+
+    For marks that few rows have, such as chapter headings. Their positions
+    make a small table with one list per group, and every row looks its place
+    up there, so the rows themselves are neither sorted nor shuffled while
+    the table is small enough to be broadcast. Without ``inclusive`` the row
+    itself does not count. Groups must not be null.
+    """
+    at = F.struct(*order)
+    marked = df.select(*by, at.alias("_at"), F.coalesce(marks.cast("long"), F.lit(0)).alias("_m")).where("_m > 0")
+    lists = materialize(marked.groupBy(*by).agg(F.collect_list(F.struct("_at", "_m")).alias("_marks")))
+    few = (lists.agg(F.sum(F.size("_marks"))).first()[0] or 0) <= FEW_MARKS
+    earlier = lambda m: m["_at"] <= at if inclusive else m["_at"] < at
+    total = F.aggregate(F.filter("_marks", earlier), F.lit(0).cast("long"), lambda s, m: s + m["_m"])
+    return (df.join(F.broadcast(lists) if few else lists, by, "left")
+              .withColumn(name, F.coalesce(total, F.lit(0).cast("long"))).drop("_marks"))
+
+
 def fixed_block(order_col: str, k: int) -> Column:
     """Block number ``floor(position / k)``; with 1-based lines block 0 holds k − 1 lines."""
     return F.floor(F.col(order_col) / F.lit(k)).cast("long")

@@ -15,10 +15,11 @@ from sparktext.functions.text import CHAPTER_PATTERN, first_match, words
 from sparktext.operators.frequency import count_by, frequency_ranks, tf_idf
 from sparktext.operators.pairwise import graph_vertices, pairwise_count, pairwise_phi
 from sparktext.operators.ranking import top_k_exact, top_k_with_ties
-from sparktext.operators.segment import fixed_block, running_count
+from sparktext.operators.segment import fixed_block, marks_so_far
 from sparktext.operators.sentiment import class_lexicon, lexicon_methods, lookup
 from sparktext.operators.stats import correlation_test, histogram, least_squares
 from sparktext.operators.tokens import remove_stop_words, tokenize_ngrams, tokenize_sentences, tokenize_words
+from sparktext.session import materialize
 
 BLOCK_LINES = 80        # lines per sentiment block
 SECTION_LINES = 10      # lines per co-occurrence section
@@ -41,12 +42,13 @@ def content_words(lines: DataFrame, stop_list: DataFrame, keep: list[str] | None
 def with_chapter(lines: DataFrame, pattern: str = CHAPTER_PATTERN) -> DataFrame:
     """Add ``chapter``: heading lines of the book so far (front matter is chapter 0)."""
     flag = F.coalesce(F.col("text").rlike(pattern), F.lit(False))
-    return running_count(lines, ["book_id"], "line_no", flag, "chapter")
+    order = [c for c in ("line_no", "line_id") if c in lines.columns]
+    return marks_so_far(lines, ["book_id"], order, flag, "chapter")
 
 
 def book_word_tokens(lines: DataFrame, stop_list: DataFrame) -> DataFrame:
     """The stored word table: book, author, line, chapter, position and word, stop words removed."""
-    chaptered = with_chapter(lines.select("book_id", "author", "line_no", "text"))
+    chaptered = with_chapter(lines.select("book_id", "author", "line_no", "line_id", "text"))
     toks = tokenize_words(chaptered, "text", keep=["book_id", "author", "line_no", "chapter"])
     return remove_stop_words(toks, stop_list).select("book_id", "author", "line_no", "chapter", "pos", "word")
 
@@ -422,6 +424,24 @@ def book_negation_adjusted_scores(lines: DataFrame, word_scores: DataFrame,
 SPLIT_HEADING = "Chapter|CHAPTER [0-9IVXLC]"  # case-sensitive heading pattern for whole-text splits
 
 
+def book_chapter_pieces(lines: DataFrame, pattern: str = SPLIT_HEADING) -> DataFrame:
+    """The non-empty pieces of each book's newline-joined text between matches of ``pattern``, lower-cased.
+
+    Returns ``(book_id, piece, text)`` with pieces numbered from 1. A match
+    cannot span a newline, so each line is split on its own, and its parts
+    belong to the pieces counted by the breaks before them. Parts meet by
+    piece; a whole book is only put together if it has no match.
+    """
+    parts = F.split(F.coalesce(F.col("text"), F.lit("")), pattern, -1)
+    cut = marks_so_far(lines.select("book_id", "line_no", "line_id", "text"), ["book_id"], ["line_no", "line_id"], F.size(parts) - 1, "_breaks", inclusive=False)
+    placed = cut.select("book_id", "line_no", "line_id", "_breaks", F.posexplode(parts).alias("_i", "_part"))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_id", "_part")))
+    pieces = materialize(placed.groupBy("book_id", (F.col("_breaks") + F.col("_i")).alias("_raw"))
+                         .agg(F.array_join(F.transform(in_order, lambda x: x["_part"]), "\n").alias("text")).where("text <> ''"))
+    numbers = pieces.select("book_id", "_raw", F.row_number().over(Window.partitionBy("book_id").orderBy("_raw")).alias("piece"))
+    return pieces.join(numbers, ["book_id", "_raw"]).select("book_id", "piece", F.lower("text").alias("text"))
+
+
 def book_chapter_split(lines: DataFrame, pattern: str = SPLIT_HEADING) -> DataFrame:
     """Chapters per book = non-empty pieces of the book's newline-joined text split at ``pattern``.
 
@@ -627,6 +647,10 @@ def book_sentence_tokens_job(spark, folder):
     return book_sentence_tokens(_t(spark, folder).book_lines)
 
 
+def book_chapter_pieces_job(spark, folder):
+    return book_chapter_pieces(_t(spark, folder).book_lines)
+
+
 def book_chapter_split_job(spark, folder):
     return book_chapter_split(_t(spark, folder).book_lines)
 

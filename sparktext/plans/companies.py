@@ -69,6 +69,8 @@ def company_word_contributions(companies: DataFrame, stop_list: DataFrame, word_
 def company_term_share_by_month(companies: DataFrame, terms: list[str] | None = None, n_terms: int = 6) -> DataFrame:
     """Monthly share of chosen words, with zero rows for months where a word is absent.
 
+    A month whose articles hold no word at all has a null share.
+
     Month totals are computed first; only then are the chosen terms expanded
     over the (few) months, so the grid never covers the whole vocabulary.
     """
@@ -76,7 +78,9 @@ def company_term_share_by_month(companies: DataFrame, terms: list[str] | None =
         .withColumn("month", F.date_trunc("month", "published"))
     toks = tokenize_words(arts, "text", keep=["month"], pos_col=None)
     per = count_by(toks, ["month", "word"], "count")
-    totals = per.groupBy("month").agg(F.sum("count").alias("total"))
+    words = per.groupBy("month").agg(F.sum("count").alias("_words"))
+    totals = (arts.select("month").distinct().join(words, "month", "left")  # also months whose articles hold no word
+                  .select("month", F.coalesce("_words", F.lit(0)).alias("total")))
     if terms is None:
         overall = count_by(per.withColumnRenamed("count", "_c"), ["word"], weight="_c")
         chosen = top_k_exact(overall, [], [F.col("n").desc(), F.col("word").asc()], n_terms)
@@ -87,7 +91,7 @@ def company_term_share_by_month(companies: DataFrame, terms: list[str] | None =
     counts = per.withColumnRenamed("word", "term")
     out = grid.join(counts, ["month", "term"], "left").withColumn("count", F.coalesce(F.col("count"), F.lit(0)))
     return out.select("month", "term", F.col("count").cast("long"), "total",
-                      (F.col("count") / F.col("total")).alias("share"))
+                      F.try_divide("count", "total").alias("share"))
 
 
 def _loess(x: np.ndarray, y: np.ndarray, span: float = 0.75, degree: int = 2) -> np.ndarray:
@@ -136,7 +140,7 @@ def smooth_term_trends(shares: DataFrame) -> DataFrame:
     """
     from sparktext.session import ship_package
     ship_package(shares.sparkSession)
-    return (shares.select("term", "month", "share")
+    return (shares.select("term", "month", "share").where("share is not null")
                   .groupBy("term")
                   .applyInPandas(_smooth_group, "term string, month timestamp, share double, smoothed double"))
 

@@ -27,7 +27,9 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 def read_post_stream(spark: SparkSession, archive: str, files_per_batch: int = 1) -> DataFrame:
     """The export files at ``archive``, one file or a folder of them, as a stream of ``files_per_batch`` each."""
-    return spark.readStream.schema(POST_ARCHIVE).option("maxFilesPerTrigger", files_per_batch).parquet(archive)
+    archive = archive.rstrip("/")
+    pattern = f"{archive[:-1]}[{archive[-1]}]"  # a stream takes a single file only by a pattern that matches it
+    return spark.readStream.schema(POST_ARCHIVE).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
 def first_fetches(stream: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from sparktext.plans import books, posts, topics
-from sparktext.sources.tables import Tables
+from sparktext.sources.tables import Tables, table_path
 from sparktext.streaming import posts as streams
 
 WS = r"[\s\u0085   -​    　﻿]"
@@ -37,8 +37,7 @@ def test_streaming_counts_equal_batch_counts(spark, mid_dir):
         "created_at", posts.parse_created("created"))
     batch = posts.post_tokens(batch_posts, t.stop_list, keep=["post_id", "person"]).groupBy("person", "word").count()
     run = tempfile.mkdtemp(prefix="sparktext-stream-")
-    got = streams.run_word_counts(spark, mid_dir, t.stop_list, os.path.join(run, "out"), os.path.join(run, "ck"),
-                                  streams.ARCHIVE_FILES)
+    got = streams.run_word_counts(spark, table_path(mid_dir, "post_archive"), t.stop_list, os.path.join(run, "out"), os.path.join(run, "ck"))
     a = {(r["person"], r["word"]): r["n"] for r in got.collect()}
     b = {(r["person"], r["word"]): r["count"] for r in batch.collect()}
     assert a == b
@@ -52,8 +51,7 @@ def test_streaming_monthly_usage_equals_batch(spark, mid_dir):
     toks = posts.post_tokens(batch_posts, t.stop_list).where(~F.col("word").startswith("@"))
     batch = toks.groupBy(F.date_trunc("month", "created_at").alias("month"), "person", "word").count()
     run = tempfile.mkdtemp(prefix="sparktext-stream-")
-    got = streams.run_monthly_usage(spark, mid_dir, t.stop_list, os.path.join(run, "out"), os.path.join(run, "ck"),
-                                    streams.ARCHIVE_FILES)
+    got = streams.run_monthly_usage(spark, table_path(mid_dir, "post_archive"), t.stop_list, os.path.join(run, "out"), os.path.join(run, "ck"))
     a = {(r["month"], r["person"], r["word"]): r["n"] for r in got.collect()}
     b = {(r["month"], r["person"], r["word"]): r["count"] for r in batch.collect()}
     assert a == b

@@ -211,3 +211,26 @@ def test_ranks_with_many_range_partitions(spark):
             assert [v for _, v in by_rn] == sorted(v for _, gg, v in vals if gg == g)
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
+
+
+def test_month_without_words_has_zero_rows(spark):
+    import datetime as dt
+    from sparktext.plans.companies import company_term_share_by_month, smooth_term_trends
+    articles = [("1", None, dt.datetime(2016, 1, 5), "apple pear apple"), ("2", None, dt.datetime(2016, 2, 5), "..."), ("3", None, dt.datetime(2016, 3, 5), None)]
+    companies = spark.createDataFrame([("c", articles)], "company string, articles array<struct<id string, heading string, published timestamp, text string>>")
+    shares = company_term_share_by_month(companies, ["apple"])
+    got = [(r["month"].month, r["count"], r["total"], r["share"]) for r in shares.orderBy("month").collect()]
+    assert got == [(1, 2, 3, 2 / 3), (2, 0, 0, None), (3, 0, 0, None)]
+    assert smooth_term_trends(shares).count() == 1
+
+
+def test_headings_are_ordered_by_both_columns(spark):
+    from sparktext.plans.books import book_chapter_pieces
+    from sparktext.plans.topics import book_chapter_texts
+    rows = [(1, 1, 1, "Chapter 1"), (2, 1, 2, "apple"), (3, 1, 2, "Chapter 2"), (4, 1, 2, "pear"), (5, 2, 1, "no heading"), (6, 2, 2, None)]
+    lines = spark.createDataFrame(rows, "line_id long, book_id long, line_no int, text string")
+    stop = spark.createDataFrame([("chapter", "core")], "word string, lexicon string")
+    got = {(r["book_id"], r["chapter"]): r["text"] for r in book_chapter_texts(lines, stop).collect()}
+    assert got == {(1, 1): "1 apple", (1, 2): "2 pear"}
+    pieces = {(r["book_id"], r["piece"]): r["text"] for r in book_chapter_pieces(lines).collect()}
+    assert pieces == {(1, 1): " 1\napple\n", (1, 2): " 2\npear", (2, 1): "no heading\n"}
