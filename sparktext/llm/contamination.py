@@ -15,23 +15,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sparktext.llm.rows import without_ids
+from sparktext.llm.rows import with_ids, without_ids
 from sparktext.session import materialize
 from sparktext.sources.tables import table_path
 
 CONTAINMENT = 0.75
 FEW_SHINGLES = 1 << 20  # item shingles that may be sent to every executor (about 32 MB)
-_SPACE = r"[\x20\x09-\x0D]+"
+_BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"  # quotation marks and other signs beside a word don't count
 
 
 def _shingles(rows: DataFrame, key: str) -> DataFrame:
     """``(key, shingle)``: hashes of five consecutive words, or of all words of a shorter text."""
-    words = F.split(F.btrim(F.lower("text"), F.lit(" \t\n\x0b\f\r")), _SPACE)
     # The words are a column of their own, else the text would be split again for each shingle.
-    split = rows.where("text is not null").select(key, words.alias("words"))
+    split = rows.where("text is not null").select(key, F.array_remove(F.split(F.lower("text"), _BETWEEN_WORDS), "").alias("words"))
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 5, F.lit(0)))
     hashes = F.transform(starts, lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(5)]))
-    return split.where(F.get("words", F.lit(0)) != "").select(key, F.explode(hashes).alias("shingle"))
+    return split.where(F.size("words") > 0).select(key, F.explode(hashes).alias("shingle"))
+
+
+def _sized(shingles: DataFrame) -> DataFrame:
+    return F.broadcast(shingles) if shingles.count() <= FEW_SHINGLES else shingles
 
 
 def _sketch_length(size: Column, containment: float) -> Column:
@@ -45,7 +48,7 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
 
     Returns ``(doc_id, item_id, shared, item_shingles, containment)`` for
     every pair with at least ``containment`` of the item's distinct five-word
-    shingles in the document; case is ignored. A text of fewer than five
+    shingles in the document; case and punctuation are ignored. A text of fewer than five
     words is one shingle, so a shorter item is only found as a whole
     document. Null, empty and blank texts and rows without id match nothing.
     Rows that repeat an id count as one text. Other columns are ignored; an
@@ -57,17 +60,23 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
     wanted = materialize(parts.join(sizes, "item_id").withColumn("place", F.row_number().over(by_hash))
                          .withColumn("sketched", F.col("place") <= _sketch_length(F.col("item_shingles"), containment))
                          .drop("place"))
-    small = F.broadcast(wanted) if wanted.count() <= FEW_SHINGLES else wanted
-    found = materialize(_shingles(docs.where("doc_id is not null"), "doc_id").join(small, "shingle").distinct())
-    candidates = found.where("sketched").select("doc_id", "item_id").distinct()
-    shared = found.groupBy("doc_id", "item_id").agg(F.count("*").alias("shared"), F.first("item_shingles").alias("item_shingles"))
-    return (candidates.join(shared, ["doc_id", "item_id"])
+    docs = docs.where("doc_id is not null").select("doc_id", "text")
+    candidates = materialize(_shingles(docs, "doc_id").join(_sized(wanted.where("sketched").select("item_id", "shingle")), "shingle")
+                             .select("doc_id", "item_id").distinct())
+    held = _shingles(with_ids(docs, materialize(candidates.select("doc_id").distinct())), "doc_id").join(_sized(wanted), "shingle")
+    return (held.select("doc_id", "item_id", "item_shingles", "shingle").distinct().join(candidates, ["doc_id", "item_id"], "left_semi")
+            .groupBy("doc_id", "item_id").agg(F.count("*").alias("shared"), F.first("item_shingles").alias("item_shingles"))
             .withColumn("containment", F.col("shared") / F.col("item_shingles"))
             .where(F.col("containment") >= containment))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """``docs`` without the documents that hold one of ``items``."""
+    """``docs`` without the documents that hold one of ``items``.
+
+    Null texts and rows without an id stay; of an id that occurs more than
+    once all rows go if one of them holds an item. Columns stay as they are;
+    without items every row stays, and an empty table gives an empty result.
+    """
     return without_ids(docs, materialize(contained_items(docs, items, containment).select("doc_id").distinct()))
 
 
