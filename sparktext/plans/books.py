@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from sparktext.functions.text import CHAPTER_PATTERN, first_match, words
 from sparktext.operators.frequency import count_by, frequency_ranks, tf_idf
-from sparktext.operators.pairwise import graph_vertices, pairwise_count, pairwise_phi
+from sparktext.operators.pairwise import (correlated_pairs, graph_vertices, pairwise_count, pairwise_phi,
+                                          strongest_partners)
 from sparktext.operators.ranking import top_k_exact, top_k_with_ties
 from sparktext.operators.segment import fixed_block, marks_so_far
 from sparktext.operators.sentiment import class_lexicon, lexicon_methods, lookup
@@ -284,20 +285,17 @@ def related_section_words(lines: DataFrame, stop_list: DataFrame, chosen: list[s
                           k: int = 6, min_count: int = 20) -> DataFrame:
     """The k strongest partners of chosen words (default: the four most frequent kept words)."""
     toks = section_words(lines, stop_list)
-    cor = pairwise_phi(toks, "word", "section", min_rows=min_count)
     if chosen is None:
         occ = toks.groupBy("word").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_count)
-        s = top_k_exact(occ, [], [F.col("_n").desc(), F.col("word").asc()], 4).select(F.col("word").alias("item1"))
-        cor = cor.join(s, "item1", "left_semi")
+        wanted = top_k_exact(occ, [], [F.col("_n").desc(), F.col("word").asc()], 4).select(F.col("word").alias("item"))
     else:
-        cor = cor.where(F.col("item1").isin(*chosen))
-    cor = cor.where(F.col("correlation").isNotNull())
-    return top_k_with_ties(cor, ["item1"], "correlation", k, significant=12)
+        wanted = lines.sparkSession.createDataFrame([(w,) for w in chosen], "item string")
+    return strongest_partners(toks, "word", "section", wanted, k, min_rows=min_count)
 
 
 def correlation_graph_edges(lines: DataFrame, stop_list: DataFrame, threshold: float = 0.15) -> DataFrame:
     """Section-correlation pairs above ``threshold``, both orientations."""
-    return section_word_correlations(lines, stop_list).where(F.col("correlation") > threshold)
+    return correlated_pairs(section_words(lines, stop_list), "word", "section", threshold, min_rows=20)
 
 
 # --------------------------------------------------------------------------- sentiment
