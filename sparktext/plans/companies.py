@@ -6,17 +6,15 @@ tf-idf by company, finance-lexicon sentiment and monthly word shares.
 
 from __future__ import annotations
 
-import math
 import os
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparktext.operators.frequency import count_by, tf_idf
 from sparktext.operators.ranking import top_k_exact, top_k_with_ties
 from sparktext.operators.sentiment import class_lexicon, lookup
+from sparktext.operators.series import gather_series, smoothed_values
 from sparktext.operators.tokens import remove_stop_words, tokenize_words
 
 
@@ -94,55 +92,16 @@ def company_term_share_by_month(companies: DataFrame, terms: list[str] | None =
                       F.try_divide("count", "total").alias("share"))
 
 
-def _loess(x: np.ndarray, y: np.ndarray, span: float = 0.75, degree: int = 2) -> np.ndarray:
-    """Local weighted polynomial regression (tricube weights) evaluated at every x."""
-    n = len(x)
-    if n == 0:
-        return np.array([])
-    q = max(int(math.floor(span * n + 1e-9)), degree + 1 if n > degree else n)
-    q = min(q, n)
-    fitted = np.empty(n)
-    for i in range(n):
-        d = np.abs(x - x[i])
-        h = np.sort(d)[q - 1]
-        if span > 1:
-            h *= span ** (1.0 / 1)
-        if h <= 0:
-            w = (d == 0).astype(float)
-        else:
-            u = np.clip(d / h, 0, 1)
-            w = (1 - u ** 3) ** 3
-        deg = min(degree, int((w > 0).sum()) - 1)
-        if deg < 0:
-            fitted[i] = float(np.mean(y))
-            continue
-        xc = x - x[i]
-        X = np.vander(xc, deg + 1, increasing=True)
-        sw = np.sqrt(w)
-        coef, *_ = np.linalg.lstsq(X * sw[:, None], y * sw, rcond=None)
-        fitted[i] = coef[0]
-    return fitted
-
-
-def _smooth_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("month")
-    x = (pdf["month"].astype("int64") // 10**9).to_numpy(dtype=float) / 86400.0
-    y = pdf["share"].to_numpy(dtype=float)
-    pdf = pdf.assign(smoothed=_loess(x, y))
-    return pdf[["term", "month", "share", "smoothed"]]
-
-
 def smooth_term_trends(shares: DataFrame) -> DataFrame:
     """Local quadratic smoothing (tricube weights, span 0.75) of each term's monthly share series.
 
-    One group per term holds one value per month, so groups stay small no
-    matter how large the corpus is; the fit runs in pandas on the executors.
+    A series holds one value per month. Terms with the same months are
+    smoothed together by one matrix of weights.
     """
-    from sparktext.session import ship_package
-    ship_package(shares.sparkSession)
-    return (shares.select("term", "month", "share").where("share is not null")
-                  .groupBy("term")
-                  .applyInPandas(_smooth_group, "term string, month timestamp, share double, smoothed double"))
+    series = gather_series(shares.where(F.col("share").isNotNull()), ["term"], "month", ["share"])
+    days = F.transform("month", lambda m: F.unix_seconds(m) / 86400)
+    smoothed = series.withColumn("smoothed", smoothed_values(series, days, "share"))
+    return smoothed.select("term", F.inline(F.arrays_zip("month", "share", "smoothed")))
 
 
 # --------------------------------------------------------------------------- jobs over a table folder

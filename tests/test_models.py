@@ -8,12 +8,17 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from sparktext.operators.matrix import counts_to_vectors, vectors_to_counts, vocabulary
+from sparktext.operators.series import logistic_slopes, logistic_trends, smoothed_values, smoothing_matrix
 from sparktext.operators.topics import lda_on_counts
 from sparktext.plans import news
-from sparktext.plans.posts import _logistic_fit
 from sparktext.sources.tables import Tables
 
 
+def one_fit(x, successes, failures):
+    slopes, errors = logistic_slopes(x[None], successes[None], failures[None], np.ones((1, len(x)), bool))
+    return slopes[0], errors[0]
+
+
 def test_planted_topics_are_recovered(spark):
     docs = {"d1": (9, 8, 0, 0), "d2": (7, 9, 0, 0), "d3": (0, 0, 9, 8), "d4": (0, 0, 8, 9)}
     terms = ["a", "b", "c", "d"]
@@ -44,15 +49,14 @@ def test_vectors_round_trip(spark, small_dir):
 
 def test_logistic_fit_known_answer():
     x = np.array([0.0, 1.0, 2.0, 3.0])
-    slope, se, converged = _logistic_fit(x, np.array([5.0, 10.0, 20.0, 40.0]), np.array([100.0] * 4))
-    assert converged
+    slope, se = one_fit(x, np.array([5.0, 10.0, 20.0, 40.0]), np.array([100.0] * 4))
     assert math.isclose(slope, 0.693147, abs_tol=1e-6)
     assert math.isclose(se, 0.134800, abs_tol=1e-6)
 
 
 def test_logistic_fit_scaled_time_matches():
     x = np.array([0.0, 1.0, 2.0, 3.0]) * 2_592_000 + 1.45e9
-    slope, se, _ = _logistic_fit(x, np.array([5.0, 10.0, 20.0, 40.0]), np.array([100.0] * 4))
+    slope, se = one_fit(x, np.array([5.0, 10.0, 20.0, 40.0]), np.array([100.0] * 4))
     assert math.isclose(slope * 2_592_000, 0.693147, abs_tol=1e-6)
     assert math.isclose(se * 2_592_000, 0.134800, abs_tol=1e-6)
 
@@ -75,10 +79,52 @@ def test_topic_model_rerun_is_identical(spark, small_dir):
 
 
 def test_local_quadratic_smoothing_reproduces_a_parabola():
-    from sparktext.plans.companies import _loess
     x = np.arange(24, dtype=float) * 30.0
     y = 0.02 + 1e-4 * x - 1e-7 * x ** 2
-    assert np.allclose(_loess(x, y), y, atol=1e-12)
+    assert np.allclose(smoothing_matrix(x) @ y, y, atol=1e-12)
+
+
+def test_series_of_a_batch_are_smoothed_like_single_ones(spark):
+    rnd = np.random.default_rng(4)
+    months = {"a": np.arange(12.0), "b": np.arange(12.0), "c": np.array([0.0, 1, 4, 9, 11]), "d": np.array([3.0]),
+              "e": np.array([2.0, 5.0]), "f": np.arange(12.0)}
+    rows = [(t, (x * 30).tolist(), rnd.random(len(x)).tolist()) for t, x in months.items()]
+    df = spark.createDataFrame(rows, "term string, x array<double>, y array<double>").coalesce(1)
+    got = {r.term: r.s for r in df.select("term", smoothed_values(df, F.col("x"), "y").alias("s")).collect()}
+    for term, x, y in rows:
+        x, y = np.array(x), np.array(y)
+        near = min(len(x), max(int(0.75 * len(x)), 3))
+        for i, fitted in enumerate(got[term]):
+            distance = np.abs(x - x[i])
+            reach = np.sort(distance)[near - 1] or 1.0
+            root = np.sqrt((1 - np.clip(distance / reach, 0, 1) ** 3) ** 3)
+            powers = np.vander(x - x[i], min(3, int((root > 0).sum())), increasing=True)
+            assert math.isclose(fitted, np.linalg.lstsq(powers * root[:, None], y * root, rcond=None)[0][0], abs_tol=1e-10)
+
+
+def test_trends_of_a_batch_equal_fits_of_single_series(spark):
+    rnd = np.random.default_rng(5)
+    rows = [(i, np.sort(rnd.choice(12, size, replace=False) * 2_592_000 + 1.45e9).tolist(),
+             rnd.integers(1, 60, size).astype(float).tolist(), rnd.integers(200, 900, size).astype(float).tolist())
+            for i, size in enumerate([1, 2, 3, 5, 8, 12] * 5)]
+    df = spark.createDataFrame(rows, "id long, x array<double>, s array<double>, f array<double>").coalesce(2)
+    got = {r.id: r for r in logistic_trends(df, "x", "s", "f").collect()}
+    assert len(got) == len(rows)
+    for i, x, s, f in rows:
+        if len(x) == 1:
+            assert got[i].estimate is None and got[i].std_error is None and got[i].z is None and got[i].p_value is None
+            continue
+        x, s, f = np.array(x), np.array(s), np.array(f)
+        design = np.column_stack([np.ones(len(x)), (x - x.mean()) / x.std()])
+        beta = np.array([math.log(s.sum() / f.sum()), 0.0])
+        for _ in range(40):
+            p = 1 / (1 + np.exp(-design @ beta))
+            info = design.T @ (design * ((s + f) * p * (1 - p))[:, None])
+            beta = beta + np.linalg.solve(info, design.T @ (s - (s + f) * p))
+        error = math.sqrt(np.linalg.inv(info)[1, 1])
+        assert math.isclose(got[i].estimate * x.std(), beta[1], rel_tol=1e-8, abs_tol=1e-10)
+        assert math.isclose(got[i].std_error * x.std(), error, rel_tol=1e-8)
+        assert math.isclose(got[i].p_value, math.erfc(abs(beta[1] / error) / math.sqrt(2)), rel_tol=1e-6, abs_tol=1e-12)
 
 
 def test_smoothing_job_keeps_every_point(spark, small_dir):
@@ -97,7 +143,7 @@ def test_logistic_fit_matches_spark_glm(spark):
     x = np.arange(8, dtype=float) * 2_629_800 + 1.4516e9
     s = rnd.integers(5, 40, size=8).astype(float)
     f = rnd.integers(400, 600, size=8).astype(float)
-    slope, se, _ = _logistic_fit(x, s, f)
+    slope, se = one_fit(x, s, f)
     xs = (x - x.mean()) / x.std()
     rows = [(float(xi), float(si / (si + fi)), float(si + fi)) for xi, si, fi in zip(xs, s, f)]
     df = VectorAssembler(inputCols=["x"], outputCol="features").transform(
