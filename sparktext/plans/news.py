@@ -58,10 +58,10 @@ def news_vector_round_trip(counts: DataFrame) -> DataFrame:
     return vectors_to_counts(vectors, vocab, "doc_id", "term", "count")
 
 
-def news_topic_model(counts: DataFrame, k: int = NEWS_TOPICS, seed: int = NEWS_SEED):
+def news_topic_model(counts: DataFrame, k: int = NEWS_TOPICS, seed: int = NEWS_SEED, terms: bool = True):
     """(vocab, features, model, beta, gamma) of the news LDA."""
     cells = news_cells(counts).withColumnRenamed("count", "n")
-    return lda_on_counts(cells, ["doc_id"], k, seed, term="term", n="n")
+    return lda_on_counts(cells, ["doc_id"], k, seed, term="term", n="n", terms=terms)
 
 
 def news_topic_terms(counts: DataFrame, k: int = 10) -> DataFrame:
@@ -72,7 +72,7 @@ def news_topic_terms(counts: DataFrame, k: int = 10) -> DataFrame:
 
 def news_document_topics(counts: DataFrame) -> DataFrame:
     """Share of each news topic in each document."""
-    return news_topic_model(counts)[4]
+    return news_topic_model(counts, terms=False)[4]
 
 
 def topic_log_ratio(beta: DataFrame, floor: float = 0.001, k: int = 10) -> DataFrame:

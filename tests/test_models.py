@@ -33,6 +33,28 @@ def test_planted_topics_are_recovered(spark):
     assert all(math.isclose(s, 1.0, abs_tol=1e-6) for s in gs)
 
 
+def test_term_probabilities_follow_counts_and_shares(spark):
+    from sparktext.operators.topics import topic_term_table
+    # d1 is all topic 1 and d2 all topic 2, so each term's count goes to its document's topic.
+    counts = spark.createDataFrame([("d1", "a", 6), ("d1", "b", 2), ("d2", "b", 3), ("d2", "c", 7)], "doc string, term string, n long")
+    shares = spark.createDataFrame([("d1", [1.0, 0.0]), ("d2", [0.0, 1.0])], "doc string, gammas array<double>")
+    got = {(r.topic, r.term): r.beta for r in topic_term_table(counts, shares, ["doc"], 2).collect()}
+    expected = {(1, "a"): 6.5, (1, "b"): 2.5, (1, "c"): 0.5, (2, "a"): 0.5, (2, "b"): 3.5, (2, "c"): 7.5}
+    assert got.keys() == expected.keys()
+    for (topic, term), n in expected.items():
+        assert math.isclose(got[topic, term], n / (9.5 if topic == 1 else 11.5), abs_tol=1e-6)
+
+
+def test_term_probabilities_agree_with_the_fitted_model(spark, small_dir):
+    cells = news.news_cells(Tables(spark, small_dir).news_term_counts).withColumnRenamed("count", "n")
+    vocab, _, model, beta, _ = lda_on_counts(cells, ["doc_id"], 2, 7)
+    ids = {r.term: r.term_id for r in vocab.collect()}
+    fitted = model.topicsMatrix().toArray()
+    fitted = fitted / fitted.sum(axis=0)
+    apart = sum(abs(r.beta - fitted[ids[r.term], r.topic - 1]) for r in beta.collect())
+    assert apart / 2 < 0.2
+
+
 def test_vectors_round_trip(spark, small_dir):
     counts = Tables(spark, small_dir).news_term_counts
     cells = news.news_cells(counts)
