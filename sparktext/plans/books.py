@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sparktext.functions.text import CHAPTER_PATTERN, first_match, words
+from sparktext.functions.text import CHAPTER_PATTERN, WORD_PATTERN, first_match, ngram_structs, words
 from sparktext.operators.frequency import count_by, frequency_ranks, tf_idf
-from sparktext.operators.pairwise import (correlated_pairs, graph_vertices, pairwise_count, pairwise_phi,
-                                          strongest_partners)
+from sparktext.operators.pairwise import (correlated_pairs, graph_vertices, meet, pairwise_count,
+                                          pairwise_phi, strongest_partners)
 from sparktext.operators.ranking import top_k_exact, top_k_with_ties
 from sparktext.operators.segment import fixed_block, marks_so_far
 from sparktext.operators.sentiment import class_lexicon, lexicon_methods, lookup
@@ -25,6 +25,7 @@ from sparktext.session import materialize
 BLOCK_LINES = 80        # lines per sentiment block
 SECTION_LINES = 10      # lines per co-occurrence section
 NEGATORS = ["not", "no", "never", "without"]  # words whose next word is read as negated
+TITLES = ["Mr", "Mrs", "Miss", "Lady", "Captain", "Sir", "Dr"]  # the word after one of these names a person
 
 
 # --------------------------------------------------------------------------- tokens
@@ -228,6 +229,28 @@ def bigram_tf_idf_by_book(lines: DataFrame, stop_list: DataFrame, k: int = 10) -
         "book_id", "bigram", "n", "tf", "idf", "tf_idf")
 
 
+def book_collocations(lines: DataFrame, stop_list: DataFrame, min_n: int = 20, min_score: float = 10.83) -> DataFrame:
+    """Set phrases: adjacent words found together more often than chance would bring them together.
+
+    ``expected`` is the number of such pairs if words followed each other at
+    random, and ``log_likelihood`` compares the table "starts with word1 or
+    not" by "ends with word2 or not" with it (10.83: one pair in a thousand
+    by chance). Stop words count in all totals, but pairs with one are left
+    out. Pairs must occur more than ``min_n`` times.
+    """
+    pairs = materialize(count_by(tokenize_ngrams(lines, 2, keep=[], pos_col=None), ["word1", "word2"]))
+    total = pairs.select(F.sum("n").cast("double")).scalar()
+    starts = pairs.groupBy("word1").agg(F.sum("n").cast("double").alias("_starts"))
+    ends = pairs.groupBy("word2").agg(F.sum("n").cast("double").alias("_ends"))
+    common = remove_stop_words(pairs.where(F.col("n") > min_n), stop_list, ["word1", "word2"])
+    table = common.join(starts, "word1").join(ends, "word2").withColumn("_all", total)
+    n, a, b, every = (F.col(c) for c in ("n", "_starts", "_ends", "_all"))
+    cells = [(n, a * b), (a - n, a * (every - b)), (b - n, (every - a) * b), (every - a - b + n, (every - a) * (every - b))]
+    score = sum(F.when(seen > 0, seen * F.log(seen * every / by_chance)).otherwise(0.0) for seen, by_chance in cells)
+    scored = table.select("word1", "word2", "n", (a * b / every).alias("expected"), (2 * score).alias("log_likelihood"))
+    return scored.where((F.col("n") > F.col("expected")) & (F.col("log_likelihood") > min_score))
+
+
 def bigram_context(lines: DataFrame, stop_list: DataFrame, word: str | None = None) -> DataFrame:
     """Per book, the words just before ``word`` in stop-free bigrams (default: the most frequent second word)."""
     grams = stop_free_ngrams(lines, stop_list, 2, ["book_id"])
@@ -298,6 +321,40 @@ def correlation_graph_edges(lines: DataFrame, stop_list: DataFrame, threshold: f
     return correlated_pairs(section_words(lines, stop_list), "word", "section", threshold, min_rows=20)
 
 
+# --------------------------------------------------------------------------- characters
+
+def section_names(lines: DataFrame) -> DataFrame:
+    """(book_id, section, words) per line: its words in their own case, without a final 's; section 0 dropped."""
+    spelled = F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0)
+    return lines.select("book_id", fixed_block("line_no", SECTION_LINES).alias("section"),
+                        F.transform(spelled, lambda w: F.regexp_replace(w, "'s$", "")).alias("words")).where("section > 0")
+
+
+def book_characters(lines: DataFrame, stop_list: DataFrame) -> DataFrame:
+    """The people of each book ``(book_id, name)``: capitalised words that follow a title such as Mr or Lady.
+
+    Mr X and Mrs X are one character, X. Titles and stop words are no names.
+    """
+    pairs = section_names(lines).select("book_id", F.explode(ngram_structs("words", 2)).alias("p"))
+    named = pairs.where(F.col("p.word1").isin(*TITLES)).select("book_id", F.col("p.word2").alias("name")).distinct()
+    named = named.where(F.col("name").rlike(r"^\p{Lu}") & ~F.col("name").isin(*TITLES))
+    return remove_stop_words(named.withColumn("word", F.lower("name")), stop_list).select("book_id", "name")
+
+
+def character_network(lines: DataFrame, characters: DataFrame) -> DataFrame:
+    """Sections in which two of a book's ``characters`` both occur, with or without their titles."""
+    spoken = section_names(lines).select("book_id", "section", F.explode("words").alias("name"))
+    present = spoken.join(characters, ["book_id", "name"], "left_semi").distinct().withColumnRenamed("name", "item")
+    return (meet(present, present, ["book_id", "section"]).where(F.col("item1") < F.col("item2"))
+            .groupBy("book_id", F.col("item1").alias("name1"), F.col("item2").alias("name2"))
+            .agg(F.count(F.lit(1)).alias("sections")))
+
+
+def book_character_network(lines: DataFrame, stop_list: DataFrame) -> DataFrame:
+    """Which characters of each book appear together, and in how many ten-line sections."""
+    return character_network(lines, book_characters(lines, stop_list))
+
+
 # --------------------------------------------------------------------------- sentiment
 
 def book_sentiment_trajectory(lines: DataFrame, sentiment_words: DataFrame) -> DataFrame:
@@ -591,6 +648,16 @@ def section_word_correlations_job(spark, folder):
     return section_word_correlations(t.book_lines, t.stop_list)
 
 
+def book_collocations_job(spark, folder):
+    t = _t(spark, folder)
+    return book_collocations(t.book_lines, t.stop_list)
+
+
+def book_character_network_job(spark, folder):
+    t = _t(spark, folder)
+    return book_character_network(t.book_lines, t.stop_list)
+
+
 def related_section_words_job(spark, folder):
     t = _t(spark, folder)
     return related_section_words(t.book_lines, t.stop_list)
@@ -684,3 +751,14 @@ def write_correlation_graph(spark, folder, out_dir):
     stored = spark.read.parquet(os.path.join(out_dir, "edges"))
     write_table(graph_vertices(stored).withColumnRenamed("name", "word"), os.path.join(out_dir, "vertices"))
     return out_dir
+
+
+def write_book_character_network(spark, folder, out_dir):
+    """Store the ``characters`` of each book, also those who meet nobody, and the ``edges`` between them."""
+    import os
+    from sparktext.sources.tables import write_table
+    t = _t(spark, folder)
+    write_table(book_characters(t.book_lines, t.stop_list), os.path.join(out_dir, "characters"))
+    stored = spark.read.parquet(os.path.join(out_dir, "characters"))
+    write_table(character_network(t.book_lines, stored), os.path.join(out_dir, "edges"))
+    return out_dir
