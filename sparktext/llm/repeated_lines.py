@@ -11,22 +11,23 @@ before.
 
 A pair of documents is then aligned with patience diff on the lines of its
 blocks, and the aligned ones are deleted from the later document. A block out
-of order there is tried once more, with the next document that holds it. After
-that only whole passages are deleted out of order, since short blocks may be
-common by chance.
+of order there is tried with the next document that holds it, and so on until
+it aligns or no earlier document holds it. Each trial deletes at least one
+block, so a document with n such blocks needs n turns at most, however many
+documents hold them. Several turns are taken in one pass over the data.
 """
 
 from __future__ import annotations
 
 import hashlib
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparktext.llm.stored import stored
@@ -35,6 +36,7 @@ from sparktext.sources.tables import table_path
 
 LEAST = 25  # characters in an aligned block that is deleted
 PASSAGE = 200  # characters in a block that is deleted wherever the earlier document has it
+TURNS, MOST_TURNS = 4, 64  # turns in the first pass over blocks out of order; each later pass takes twice as many, up to the most
 
 _BLOCKS = {"doc_id": pa.int64(), "version": pa.int64(), "block": pa.int64(), "copy": pa.int64(), "place": pa.int64(),
            "line_nos": pa.list_(pa.int32()), "chars": pa.list_(pa.int32())}
@@ -113,6 +115,32 @@ def _long_blocks(lines: list[tuple[int, int, int, int]], least: int) -> set[int]
     return out
 
 
+def aligned_in_turn(blocks: list[dict], least: int = LEAST) -> tuple[list[int], list[int]]:
+    """Line numbers to delete, and which blocks are not among them, for blocks of one document.
+
+    Each block has ``holders``, the earlier documents to try one after
+    another. In every turn the blocks that lead to the same document are
+    aligned with it together. One block alone is always in order.
+    """
+    gone, left, turn = set(), range(len(blocks)), 0
+    while True:
+        pairs = defaultdict(list)
+        for i in left:
+            if turn < len(blocks[i]["holders"]):
+                holder = blocks[i]["holders"][turn]
+                pairs[holder["doc_id"], holder["version"]].append((i, holder["place"]))
+        if not pairs:
+            return sorted(gone), sorted(left)
+        aligned = set()
+        for pair in pairs.values():
+            lines = set(aligned_lines([(blocks[i]["place"] + k, other + k, int(n), int(c)) for i, other in pair
+                                       for k, (n, c) in enumerate(zip(blocks[i]["line_nos"], blocks[i]["chars"]))], least))
+            lines = lines or set(blocks[pair[0][0]]["line_nos"])
+            aligned.update(i for i, _ in pair if lines.issuperset(blocks[i]["line_nos"]))
+            gone |= lines
+        left, turn = [i for i in left if i not in aligned], turn + 1
+
+
 def _version() -> Column:
     """Tells the texts of a repeated id apart."""
     return F.xxhash64("text")
@@ -126,32 +154,33 @@ def repeated_lines(docs: DataFrame, least: int = LEAST) -> DataFrame:
         _blocks(least), "doc_id long, version long, block long, copy long, place long, line_nos array<int>, chars array<int>"))
 
     @F.pandas_udf("lines array<int>, left array<int>")
-    def align(pairs: pd.Series) -> pd.DataFrame:
-        """Lines to delete, and which blocks are not among them."""
-        out = []
-        for shared in pairs:
-            gone = set(aligned_lines([(x["place"] + i, x["other"] + i, int(n), int(c)) for x in shared
-                                      for i, (n, c) in enumerate(zip(x["line_nos"], x["chars"]))], least))
-            out.append((sorted(gone), [i for i, x in enumerate(shared) if not gone.issuperset(x["line_nos"])]))
-        return pd.DataFrame(out, columns=["lines", "left"])
-
-    def aligned(open_blocks: DataFrame, holders: DataFrame) -> DataFrame:
-        """Each open block with the document that ``holders`` names for it, aligned pair by pair."""
-        pairs = (open_blocks.join(holders, ["block", "copy"]).where("first.doc_id < doc_id")
-                 .withColumns({"earlier": F.struct("first.doc_id", "first.version"), "other": F.col("first.place")})
-                 .groupBy("doc_id", "version", "earlier")  # at most the blocks of one document
-                 .agg(F.collect_list(F.struct("block", "copy", "place", "other", "line_nos", "chars")).alias("shared")))
-        return stored(pairs.withColumn("found", align("shared")).select(
-            "doc_id", "version", "earlier", "found.lines", F.transform("found.left", lambda i: F.get("shared", i)).alias("left")))
-
-    holder = F.min(F.struct("doc_id", "version", "place")).alias("first")
-    first = blocks.groupBy("block", "copy").agg(holder, F.max("doc_id").alias("last")).where("first.doc_id < last").drop("last")
-    found = aligned(blocks, first)
-    left = found.select("doc_id", "version", "earlier", F.inline("left")).drop("other")
-    tried = left.groupBy("block", "copy").agg(F.min("earlier.doc_id").alias("tried"))
-    following = blocks.join(tried, ["block", "copy"]).where("doc_id > tried").groupBy("block", "copy").agg(holder)
-    found = found.select("doc_id", "version", "lines").union(aligned(left.drop("earlier"), following).select("doc_id", "version", "lines"))
-    return (found.where(F.size("lines") > 0).groupBy("doc_id", "version")
+    def align(documents: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([aligned_in_turn(x, least) for x in documents], columns=["lines", "left"])
+
+    def aligned(open_blocks: DataFrame, *pair: str) -> DataFrame:
+        """Lines to delete by the ``holders`` of each open block, and the blocks left, per document or per ``pair``."""
+        tried = (open_blocks.groupBy("doc_id", "version", *pair)  # at most the blocks of one document
+                 .agg(F.collect_list(F.struct("block", "copy", "place", "line_nos", "chars", "holders")).alias("open")))
+        return stored(tried.withColumn("found", align("open")).select("doc_id", "version", "found.lines", F.transform(
+            "found.left", lambda i: F.get("open", i).dropFields("holders")).alias("left")))
+
+    key, holder = ["block", "copy"], F.struct("doc_id", "version", "place")
+    first = blocks.groupBy(*key).agg(F.min(holder).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id < last").drop("last")
+    found = aligned(blocks.join(first, key).where("first.doc_id < doc_id").withColumns(
+        {"earlier": F.struct("first.doc_id", "first.version"), "holders": F.array("first")}), "earlier")
+    lines, left = found.select("doc_id", "version", "lines"), found.select("doc_id", "version", F.inline("left"))
+    if not left.isEmpty():
+        held = stored(blocks.join(left.select(*key).distinct(), key, "left_semi").select(*key, "doc_id", "version", "place").distinct())
+        numbered = held.withColumn("turn", F.row_number().over(Window.partitionBy(*key).orderBy("doc_id", "version", "place")))
+    done, turns = 1, TURNS
+    while not left.isEmpty():
+        following = numbered.where((F.col("turn") <= done + turns) & (F.col("turn") > done)).groupBy(*key).agg(
+            F.sort_array(F.collect_list(F.struct("turn", "doc_id", "version", "place"))).alias("following"))
+        earlier = F.filter("following", lambda x: x["doc_id"] < F.col("doc_id"))
+        found = aligned(left.join(following, key).withColumn("holders", earlier).where(F.size("holders") > 0))
+        lines, left = lines.union(found.select("doc_id", "version", "lines")), found.select("doc_id", "version", F.inline("left"))
+        done, turns = done + turns, min(2 * turns, MOST_TURNS)
+    return (lines.where(F.size("lines") > 0).groupBy("doc_id", "version")
             .agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines")))
 
 

@@ -46,3 +46,28 @@ def test_repeated_ids_lose_lines_by_their_own_text(spark):
     got = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((x.doc_id or 0, x.text or "", x.n_removed) for x in got) == [
         (0, line, 0), (1, line, 0), (2, "end", 1), (2, f"{own}\nend", 0), (3, "", 0)]
+
+
+def test_lines_out_of_order_go_while_earlier_texts_hold_them(spark):
+    lines = [f"line {i} that all of these texts have" for i in range(9)]
+    texts = [lines] * 8 + [lines[::-1], ["a line that only this text has", *lines[::-1]]]
+    got = without_repeated_lines(spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(texts)], "doc_id long, text string"))
+    left = {x.doc_id: x.text for x in got.collect()}
+    assert left == {0: "\n".join(lines), **dict.fromkeys(range(1, 8), ""), 8: lines[8], 9: "a line that only this text has"}
+
+
+def test_each_block_is_tried_with_all_its_holders(spark):
+    r, source = random.Random(8), [f"line {i} of one common source" for i in range(14)]
+    texts = [r.sample(source, r.randint(3, 14)) for _ in range(40)]
+    want = {}
+    for k, lines in enumerate(texts):  # single lines are blocks here
+        holders = {i: [(e, x.index(line)) for e, x in enumerate(texts[:k]) if line in x] for i, line in enumerate(lines)}
+        left, turn = set(holders), 0
+        while any(len(holders[i]) > turn for i in left):
+            pairs = {}
+            for i in [i for i in left if len(holders[i]) > turn]:
+                pairs.setdefault(holders[i][turn][0], []).append((i, holders[i][turn][1], i, len(lines[i])))
+            left, turn = left.difference(*map(aligned_lines, pairs.values())), turn + 1
+        want[k] = "\n".join(lines[i] for i in sorted(left))
+    docs = spark.createDataFrame([(k, "\n".join(x)) for k, x in enumerate(texts)], "doc_id long, text string")
+    assert {x.doc_id: x.text for x in without_repeated_lines(docs).collect()} == want
