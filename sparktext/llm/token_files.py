@@ -69,7 +69,8 @@ class _Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) > WORDS:
             self.clear()
-        words = piece.lower() + _END if piece.isalpha() else _WORD.sub(_MARKED, piece.lower())
+        low = piece.lower()  # may hold a combining mark that the capital letter did not have
+        words = low + _END if low.isalpha() else _WORD.sub(_MARKED, low)
         ids = self[piece] = array("I", self._encode(words)).tobytes()
         return ids
 
