@@ -23,13 +23,14 @@ from sparktext.session import pin_utc, scratch_path
 from sparktext.sources.tables import POST_ARCHIVE, read_table, table_path, write_table
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+BATCH_BYTES = 256 << 20  # input of a micro-batch; every batch visits all state partitions, so their number must not follow that of the files
 
 
-def read_post_stream(spark: SparkSession, archive: str, files_per_batch: int = 1) -> DataFrame:
-    """The export files at ``archive``, one file or a folder of them, as a stream of ``files_per_batch`` each."""
+def read_post_stream(spark: SparkSession, archive: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The export files at ``archive``, one file or a folder of them, as a stream of whole files up to ``batch_bytes`` at a time."""
     archive = archive.rstrip("/")
     pattern = f"{archive[:-1]}[{archive[-1]}]"  # a stream takes a single file only by a pattern that matches it
-    return spark.readStream.schema(POST_ARCHIVE).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return spark.readStream.schema(POST_ARCHIVE).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
 def first_fetches(stream: DataFrame) -> DataFrame:

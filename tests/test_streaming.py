@@ -69,3 +69,22 @@ def test_earliest_fetch_counts_whatever_the_file_order(spark):
     stop = spark.createDataFrame([("the", "core")], "word string, lexicon string")
     rows = streams.run_word_counts(spark, src, stop, out, ckpt).collect()
     assert [(r["person"], r["word"], r["n"]) for r in rows] == [("p", "apple", 1)]
+
+
+def test_batches_are_cut_by_bytes_and_not_by_files(spark):
+    # Made-up exports: six files, each with an earlier fetch of post 1 than the file before.
+    base = tempfile.mkdtemp(prefix="sparktext-stream-")
+    src = os.path.join(base, "src")
+    os.makedirs(src)
+    for i in range(6):
+        path = os.path.join(src, f"{i}.parquet")
+        _write_export(path, [(1, "p", "2016-01-01 09:00:00", f"text {i}", dt.datetime(2016, 12 - i, 1, tzinfo=UTC)),
+                             (10 + i, "p", "2016-01-02 09:00:00", "pear", dt.datetime(2016, 12 - i, 1, tzinfo=UTC))])
+        os.utime(path, (1_600_000_000 + i, 1_600_000_000 + i))
+    for batches, options in ((1, {}), (6, {"batch_bytes": 1})):
+        out = os.path.join(base, f"out{batches}")
+        posts = streams.first_fetches(streams.read_post_stream(spark, src, **options))
+        streams.start_changelog(posts, out, os.path.join(base, f"ckpt{batches}")).awaitTermination()
+        assert len([x for x in os.listdir(os.path.join(out, "updates")) if x.startswith("batch=")]) == batches
+        got = {r["post_id"]: r["text"] for r in streams.current_table(spark, out, ["post_id"]).collect()}
+        assert got == {1: "text 5", **{10 + i: "pear" for i in range(6)}}
