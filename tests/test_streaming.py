@@ -88,3 +88,15 @@ def test_batches_are_cut_by_bytes_and_not_by_files(spark):
         assert len([x for x in os.listdir(os.path.join(out, "updates")) if x.startswith("batch=")]) == batches
         got = {r["post_id"]: r["text"] for r in streams.current_table(spark, out, ["post_id"]).collect()}
         assert got == {1: "text 5", **{10 + i: "pear" for i in range(6)}}
+
+
+def test_word_counts_take_many_small_exports_together(spark):
+    # Made-up exports: five files of one post each.
+    base = tempfile.mkdtemp(prefix="sparktext-stream-")
+    src, out, ckpt = (os.path.join(base, d) for d in ("src", "out", "ckpt"))
+    os.makedirs(src)
+    for i in range(5):
+        _write_export(os.path.join(src, f"{i}.parquet"), [(i, "p", "2016-01-01 09:00:00", "pear", dt.datetime(2016, 2, 1, tzinfo=UTC))])
+    stop = spark.createDataFrame([("the", "core")], "word string, lexicon string")
+    assert [tuple(r) for r in streams.run_word_counts(spark, src, stop, out, ckpt).collect()] == [("p", "pear", 5)]
+    assert [x for x in os.listdir(os.path.join(out, "updates")) if x.startswith("batch=")] == ["batch=0"]
